@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -31,14 +33,15 @@ class _Obj(list):
     """Key/value pairs of one JSON object, duplicates and order kept."""
 
 
-_LENIENT = json.JSONDecoder(object_pairs_hook=_Obj)
-
-
 def _reject_constant(name: str) -> float:
     raise ValueError(f"non-standard JSON literal {name}")
 
 
-_STRICT = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant)
+def decoders() -> tuple[json.JSONDecoder, json.JSONDecoder]:
+    """A lenient decoder (NaN and Infinity allowed) and a strict one."""
+    lenient = json.JSONDecoder(object_pairs_hook=_Obj)
+    strict = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant)
+    return lenient, strict
 
 
 def value_type(v: object) -> str:
@@ -57,7 +60,7 @@ def value_type(v: object) -> str:
     return "null"
 
 
-def shape_of(text: str | None) -> dict | None:
+def shape_of(text: str | None, codecs: tuple[json.JSONDecoder, json.JSONDecoder] | None = None) -> dict | None:
     """Kind, keys and value types of ``text``; ``kind`` is 'invalid' if unparseable.
 
     ``strict_error`` is NULL when the text is exactly one value under strict
@@ -65,13 +68,14 @@ def shape_of(text: str | None) -> dict | None:
     """
     if text is None:
         return None
+    lenient, strict = codecs or decoders()
     try:
-        value = _LENIENT.decode(text)
+        value = lenient.decode(text)
     except (ValueError, RecursionError) as exc:
         return {"kind": "invalid", "keys": None, "types": None, "strict_error": str(exc)[:200]}
     strict_error = None
     try:
-        _STRICT.decode(text)
+        strict.decode(text)
     except (ValueError, RecursionError) as exc:
         strict_error = str(exc)[:200]
     kind = value_type(value)
@@ -88,7 +92,8 @@ def shape_of(text: str | None) -> dict | None:
 
 @F.pandas_udf(SHAPE_TYPE)
 def _shape_udf(texts: pd.Series) -> pd.DataFrame:
-    rows = [shape_of(t) if isinstance(t, str) else None for t in texts]
+    codecs = decoders()
+    rows = [shape_of(t, codecs) if isinstance(t, str) else None for t in texts]
     out = pd.DataFrame(
         {
             "kind": [r["kind"] if r else None for r in rows],
@@ -100,6 +105,10 @@ def _shape_udf(texts: pd.Series) -> pd.DataFrame:
     return out
 
 
+# Ship this module's code with the UDF so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def json_shape(text: str | Column) -> Column:
     """STRUCT<kind, keys, types, strict_error> describing a JSON text column."""
     return _shape_udf(F.col(text) if isinstance(text, str) else text)

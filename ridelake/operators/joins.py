@@ -1,0 +1,36 @@
+"""Join helpers that keep broadcasts behind a checked size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast to every executor without further thought.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def bounded(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column | Sequence[Column],
+    how: str = "left",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join, broadcasting ``small`` only when its row count is within the bound.
+
+    Beyond the bound the join is left to the planner (sort-merge, with
+    adaptive execution splitting skewed partitions).
+    """
+    side = F.broadcast(small) if bounded(small, max_rows) else small
+    return big.join(side, on, how)
+
+
+def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> list[Column]:
+    return [left[c].eqNullSafe(right[c]) for c in cols]
