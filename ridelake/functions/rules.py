@@ -55,11 +55,19 @@ def strict_time(c: str | Column) -> Column:
 
 
 def ride_moment(date: str | Column, time: str | Column) -> Column:
-    """TIMESTAMP of a DATE plus a validated HH:mm:ss text, NULL if either is."""
-    return F.try_to_timestamp(
-        F.concat_ws(" ", F.date_format(col_of(date), "yyyy-MM-dd"), col_of(time)),
-        F.lit("yyyy-MM-dd HH:mm:ss"),
+    """The instant of a DATE plus a validated HH:mm:ss text read as UTC, NULL if either is.
+
+    Built from epoch arithmetic, so the result does not depend on the
+    session time zone.
+    """
+    t = strict_time(time)
+    secs = (
+        F.unix_date(col_of(date)).cast("long") * 86400
+        + F.substring(t, 1, 2).cast("long") * 3600
+        + F.substring(t, 4, 2).cast("long") * 60
+        + F.substring(t, 7, 2).cast("long")
     )
+    return F.timestamp_seconds(secs)
 
 
 def hour_of(time: str | Column) -> Column:
