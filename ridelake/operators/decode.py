@@ -16,44 +16,44 @@ from pyspark.sql import functions as F
 from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA, TYPED_SCHEMA
 
 # Spark's JSON reader re-serialises non-numeric literals as quoted text; a
-# bare NaN in a message is the text NaN, as for any other number.
+# bare NaN or Infinity in a message is that text, as for any other number.
 _NON_NUMERIC = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
 
+def _unquote_non_numeric(c: Column) -> Column:
+    out = F.when(c == '"NaN"', F.lit(_NON_NUMERIC['"NaN"']))
+    for quoted, bare in list(_NON_NUMERIC.items())[1:]:
+        out = out.when(c == quoted, F.lit(bare))
+    return out.otherwise(c)
+
+
 def payload_text(df: DataFrame, col: str = "value", alias: str = "value_text") -> DataFrame:
     """Add the message payload decoded as UTF-8 text."""
     return df.withColumn(alias, F.col(col).cast("string"))
 
 
-def _unquote_non_numeric(c: Column) -> Column:
-    expr = c
-    for quoted, bare in _NON_NUMERIC.items():
-        expr = F.when(c == quoted, F.lit(bare)).otherwise(expr)
-    return expr
-
-
-def raw_fields(text: Column) -> list[Column]:
-    """The 22 ride fields of a JSON text, all as text."""
-    s = F.from_json(text, RAW_SCHEMA)
-    return [_unquote_non_numeric(s[n]).alias(n) for n in FIELD_NAMES]
+def _text(col: str | Column) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast("string")
 
 
-def typed_fields(text: Column) -> list[Column]:
-    """The 22 ride fields of a JSON text with the stream's types."""
-    s = F.from_json(text, TYPED_SCHEMA)
-    return [s[n].alias(n) for n in FIELD_NAMES]
+def decode_raw(df: DataFrame, col: str | Column = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """Messages to the 22 text fields; ``keep`` names columns to carry along.
 
-
-def decode_raw(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Messages to the 22 text fields; ``keep`` names envelope columns to carry."""
-    text = F.col(col).cast("string")
-    return df.select(*[F.col(k) for k in keep], *raw_fields(text))
+    The JSON is parsed once into a struct column and the fields are read from
+    it in a second projection, so each message is parsed once, not per field.
+    """
+    parsed = df.select(*[F.col(k) for k in keep], F.from_json(_text(col), RAW_SCHEMA).alias("_ride"))
+    return parsed.select(
+        *[F.col(k) for k in keep],
+        *[_unquote_non_numeric(F.col("_ride")[n]).alias(n) for n in FIELD_NAMES],
+    )
 
 
-def decode_typed(df: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def decode_typed(df: DataFrame, col: str | Column = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Messages to the 22 typed fields; a wrong JSON type nulls only its field."""
-    text = F.col(col).cast("string")
-    return df.select(*[F.col(k) for k in keep], *typed_fields(text))
+    parsed = df.select(*[F.col(k) for k in keep], F.from_json(_text(col), TYPED_SCHEMA).alias("_ride"))
+    return parsed.select(*[F.col(k) for k in keep], *[F.col("_ride")[n].alias(n) for n in FIELD_NAMES])
 
 
 def flatten_struct(df: DataFrame, col: str) -> DataFrame:

@@ -13,7 +13,7 @@ from ridelake.functions import rules
 from ridelake.functions.json_shape import json_shape
 from ridelake.functions.schema import FIELD_NAMES, FLAGS, MEASURES, TYPED_SCHEMA
 from ridelake.operators.clean import KEY, cleaned_columns
-from ridelake.operators.decode import typed_fields
+from ridelake.operators.decode import decode_typed
 
 MEASURE_OR_FLAG = MEASURES + FLAGS
 
@@ -226,7 +226,7 @@ def quoted_number_report(log: DataFrame) -> DataFrame:
 
 def late_messages(log: DataFrame, minutes: int = 10) -> DataFrame:
     """Messages logged more than ``minutes`` after the ride's own date and time."""
-    decoded = log.select("partition", "offset", "timestamp", *typed_fields(F.col("value").cast("string")))
+    decoded = decode_typed(log, "value", keep=("partition", "offset", "timestamp"))
     ride_time = rules.ride_moment(rules.strict_date("Date"), rules.strict_time("Time"))
     lag = F.unix_micros("timestamp") - F.unix_micros("ride_time")
     out = decoded.select("partition", "offset", "Booking_ID", ride_time.alias("ride_time"), "timestamp").filter(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.functions.schema import RAW_SCHEMA
 from ridelake.operators import ingest
-from ridelake.operators.decode import raw_fields
+from ridelake.operators.decode import decode_raw
 from ridelake.plans import inputs, layers
 from ridelake.sources import tables
 from ridelake.sources.log import publish_events
@@ -46,5 +46,5 @@ def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     run, checked = _publish(spark, data_dir)
     layers.load_bronze(spark, f"{run}/log", f"{run}/bronze")
     accepted = ingest.accepted_messages(checked)
-    decoded = accepted.select("request_id", *raw_fields(accepted["message"]))
+    decoded = decode_raw(accepted, "message", keep=("request_id",))
     return decoded.select("request_id", *RAW_SCHEMA.fieldNames())

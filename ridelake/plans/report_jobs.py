@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import models, quality, reports
 from ridelake.operators.clean import KEY, keep_non_negative, nan_to_null
-from ridelake.operators.decode import typed_fields
+from ridelake.operators.decode import decode_typed
 from ridelake.functions.schema import MEASURES
 from ridelake.plans import inputs, layers
 from ridelake.plans.batch_jobs import _gold
@@ -112,7 +112,7 @@ def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_rides_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed topic rides with NaN measures nulled and negative fares or distances dropped."""
     log = inputs.ride_messages(spark, data_dir)
-    typed = log.select("partition", "offset", "timestamp", *typed_fields(F.col("value").cast("string")))
+    typed = decode_typed(log, "value", keep=("partition", "offset", "timestamp"))
     return nan_to_null(keep_non_negative(typed), MEASURES)
 
 

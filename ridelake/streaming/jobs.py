@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions import rules
-from ridelake.operators.decode import raw_fields, typed_fields
+from ridelake.operators.decode import decode_raw, decode_typed
 from ridelake.sources import tables
 from ridelake.sources.log import Source, tail_log
 from ridelake.streaming import metrics
@@ -27,11 +27,11 @@ POSITION = ("partition", "offset", "timestamp")
 
 def typed_stream(log: DataFrame) -> DataFrame:
     """Streaming log rows decoded with the typed schema, position kept."""
-    return log.select(*POSITION, *typed_fields(F.col("value").cast("string")))
+    return decode_typed(log, "value", keep=POSITION)
 
 
 def bronze_stream(log: DataFrame) -> DataFrame:
-    return log.select("partition", "offset", *raw_fields(F.col("value").cast("string")))
+    return decode_raw(log, "value", keep=("partition", "offset"))
 
 
 def stamp_time(df: DataFrame, time_col: str | None = None, name: str = "event_time") -> DataFrame:
