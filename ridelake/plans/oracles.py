@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB stating what the batch jobs return.
+"""DuckDB SQL stating what the batch jobs return.
 
 Each constant is one SELECT over the input tables registered as views under
 their own names (ride_bronze, ride_messages, ingest_requests, name_labels).

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns."""
+"""Every job with expected-result SQL returns exactly what the SQL returns."""
 
 import pytest
 
@@ -23,7 +23,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_matches_reference_sql(spark, sf001, con, name):
+def test_job_matches_expected_sql(spark, sf001, con, name):
     got = spark_rows(job(name)(spark, sf001))
     want = duck_rows(con, oracle_queries()[name])
     assert_same(got, want)
