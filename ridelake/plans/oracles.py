@@ -365,6 +365,14 @@ BRONZE_QUALITY_REPORT_SQL = (
     + ") x GROUP BY column_name"
 )
 
+REVENUE_ROLLUP_VEHICLE_PAYMENT_SQL = f"""
+SELECT CASE WHEN grouping(vehicle_type) = 0 AND grouping(payment_method) = 0 THEN 'detail'
+            WHEN grouping(vehicle_type) = 0 THEN 'vehicle' ELSE 'total' END AS level,
+       vehicle_type, payment_method, count(*) AS rides, sum(booking_value) AS revenue
+FROM ({_RIDES}) r WHERE booking_status = 'Completed'
+GROUP BY ROLLUP (vehicle_type, payment_method)
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Job name to DuckDB SQL for every job whose result SQL can state."""
@@ -400,4 +408,5 @@ def oracle_queries() -> dict[str, str]:
         "top_routes": TOP_ROUTES_SQL,
         "pickup_zone_monthly_rank": PICKUP_ZONE_MONTHLY_RANK_SQL,
         "bronze_quality_report": BRONZE_QUALITY_REPORT_SQL,
+        "revenue_rollup_vehicle_payment": REVENUE_ROLLUP_VEHICLE_PAYMENT_SQL,
     }
