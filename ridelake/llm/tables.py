@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +45,11 @@ def with_start(
     rows = df.withColumn("_bucket", bucket)
     totals = rows.groupBy(*keys, "_bucket").agg(F.sum(value).alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(*keys, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before"))
-    same = F.lit(True)
-    for k in [*keys, "_bucket"]:
-        same = same & rows[k].eqNullSafe(totals[k])
-    joined = rows.join(totals, same, "left").select(*[rows[c] for c in rows.columns], totals["_before"])
+    by = [*keys, "_bucket"]
+    before = F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_before")
+    totals = totals.select(*[F.col(k).alias(f"_of_{k}") for k in by], before)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in by])
+    joined = rows.join(totals, same, "left").drop(*[f"_of_{k}" for k in by])
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("_before") + F.coalesce(F.sum(value).over(within), F.lit(0))
     return joined.withColumn(name, start.cast("long")).drop("_bucket", "_before")
