@@ -184,7 +184,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
+    """Per row of ``docs``: doc_id, mark (a hash of the text), n_shingles, component_id and kept.
 
     component_id is the smallest doc_id reachable over links, and the row
     that has it is kept.  A text without words is linked with nothing, a
@@ -206,7 +206,8 @@ def near_groups(docs: DataFrame) -> DataFrame:
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "name", "mark")
     wanted = stored(wanted, "near-wanted")
-    marked = texts.join(wanted.select("mark").distinct(), "mark", "left_semi").dropDuplicates(["mark"])
+    # the hint keeps one plan at every size: the texts wanted grow with the corpus
+    marked = texts.join(wanted.select("mark").distinct().hint("merge"), "mark", "left_semi").dropDuplicates(["mark"])
     sets = marked.select("text").mapInArrow(_named_sets, "name binary, shingles binary")
     sets = stored(sets.join(wanted.select("node", "name"), "name").select("node", "shingles"), "near-sets")
 
@@ -225,17 +226,21 @@ def near_groups(docs: DataFrame) -> DataFrame:
     part = stored(part.select("name", "low", F.coalesce("component", "node").alias("component")), "near-parts")
     lowest = part.groupBy("component").agg(F.min("low").alias("component_id"))
     part = part.join(lowest, "component").select("name", "component_id")
-    found = sketches.filter("n_shingles > 0").join(part, "name").select("doc_id", "n_shingles", "component_id")
-    empty = sketches.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    found = sketches.filter("n_shingles > 0").join(part, "name").select("doc_id", "mark", "n_shingles", "component_id")
+    empty = sketches.filter("n_shingles = 0").select("doc_id", "mark", "n_shingles", F.col("doc_id").alias("component_id"))
     return found.unionByName(empty).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document."""
-    return near_groups(read_documents(spark, folder))
+    return near_groups(read_documents(spark, folder)).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs`` that are the first of their group; all columns stay."""
-    kept = near_groups(docs).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    """The documents of ``docs`` that are the first of their group; all columns stay.
+
+    Rows that repeat both doc_id and text are one document and stay or go together.
+    """
+    kept = near_groups(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
+    same = docs["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(docs["text"]) == kept["_mark"])
+    return docs.join(kept, same, "left_semi")
