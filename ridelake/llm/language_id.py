@@ -8,7 +8,7 @@ classes, over the relative frequencies of letter triples.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -138,23 +138,23 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Langua
     )
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every row with ``lang_pred`` and ``score``.
+def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """doc_id, ``lang_pred`` and ``score`` of every row.
 
     A text that is missing or has no letter is ``und`` with score 0, and so is
-    every text without a model.  Only the text decides.
+    every text without a model.  Only the text decides; other columns of
+    ``docs`` are ignored.
     """
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(v.as_py()) if model else (UNDETERMINED, 0.0) for v in batch.column(0)]
-            names = [*keep, "lang_pred", "score"]
-            columns = [*batch.columns[1:], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names)
+            found = [model.predict(v.as_py()) if model else (UNDETERMINED, 0.0) for v in batch.column(1)]
+            columns = [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
-    rows = docs.select(F.col("text").cast("string").alias("_text"), *keep)
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(predicted, f"{schema}, lang_pred string, score double")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(predicted, f"doc_id {kind}, lang_pred string, score double")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -175,4 +175,10 @@ def in_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     The classifiers learn from the labelled documents of ``folder``.
     """
     model = learn_languages(read_documents(spark, folder).filter(~held_out()))
-    return predict_languages(docs, model, docs.columns).filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [bool(model) and model.predict(v.as_py())[0] != UNDETERMINED for v in batch.column("text")]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)

@@ -108,8 +108,8 @@ def mixed_blocks(sizes: DataFrame, block: int = BLOCK_WORDS) -> tuple[DataFrame,
     return parts.join(order, same, "left").select("row", "first", "words", slot.alias("slot")), targets
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    return docs.select("*", _n_words().alias("_size"), F.monotonically_increasing_id().alias("_row"))
+def _measured(docs: DataFrame, *columns: Column) -> DataFrame:
+    return docs.select(*columns, "doc_id", "source", _n_words().alias("size"), F.monotonically_increasing_id().alias("row"))
 
 
 def document_shares(docs: DataFrame) -> DataFrame:
@@ -119,8 +119,7 @@ def document_shares(docs: DataFrame) -> DataFrame:
     a source of its own.  Repeated rows count one by one; other columns of
     ``docs`` are ignored.
     """
-    named = docs.select("doc_id", "source", "text")
-    sizes = stored(_measured(named).select(F.col("_row").alias("row"), "doc_id", "source", F.col("_size").alias("size")), "mix-sizes")
+    sizes = stored(_measured(docs), "mix-sizes")
     mix, targets = mixed_blocks(sizes)
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     rows = sizes.join(taken, "row", "left")
@@ -140,9 +139,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document is present as often as the mix takes it, to the nearest whole
     number, so only whole texts remain.
     """
-    rows = stored(_measured(docs), "mix-documents")
-    mix, _ = mixed_blocks(rows.select(F.col("_row").alias("row"), "doc_id", "source", F.col("_size").alias("size")))
-    taken = mix.groupBy(F.col("row").alias("_row")).agg(F.sum("words").alias("_taken"))
-    copies = F.floor(F.col("_taken") / F.col("_size") + 0.5)
-    found = rows.join(taken, "_row").withColumn("_copies", copies).filter("_copies > 0")
-    return found.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_copy")).drop("_copy")
+    rows = stored(_measured(docs, F.struct(*docs.columns).alias("document")), "mix-documents")
+    mix, _ = mixed_blocks(rows.drop("document"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5)
+    found = rows.join(taken, "row").filter(copies > 0)
+    return found.select("document", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("copy")).select("document.*")
