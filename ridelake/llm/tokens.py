@@ -20,10 +20,12 @@ from tokenizers import Tokenizer
 
 #: Ids are kept and hashed as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
+#: Control characters that Python takes for white space and tokenizers do not.
+_NO_SPACES = "\x1c\x1d\x1e\x1f"
 _KEPT_WORDS = 400_000
 _KEPT_LENGTH = 40
 #: Text characters whose words are held at a time; one longer text is held alone.
-_CHUNK_CHARS = 1_000_000
+_CHUNK_CHARS = 50_000
 
 
 class Encoder:
@@ -34,7 +36,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._drops_spaces = not self._whole([" \n"])[0]
+        # words met lately, and those met before them, which come back when met again
         self._kept: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -42,6 +46,8 @@ class Encoder:
 
     def _pieces(self, text: str) -> list[str]:
         """``text`` cut where tokens cannot cross; a piece after the first starts with its white space."""
+        if any(c in text for c in _NO_SPACES):
+            return [text]
         if self._drops_spaces:
             return text.split()
         if text.split() != text.replace("\n", " ").split(" "):
@@ -62,19 +68,19 @@ class Encoder:
         yield from self._joined(held)
 
     def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
-        kept = self._kept
-        new = list({p for pieces in texts for p in pieces if p not in kept})
-        found = dict(zip(new, self._whole(new), strict=True))
-        if len(kept) + len(found) > _KEPT_WORDS:
-            found |= {p: kept[p] for pieces in texts for p in pieces if p in kept}
-            kept.clear()
-        kept.update((p, ids) for p, ids in found.items() if len(p) <= _KEPT_LENGTH)
-        found = {p: ids for p, ids in found.items() if p not in kept}
+        if len(self._kept) > _KEPT_WORDS:
+            self._older, self._kept = self._kept, {}
+        kept, older = self._kept, self._older
+        new = {p for pieces in texts for p in pieces if p not in kept}
+        kept.update((p, older[p]) for p in new if p in older)
+        new.difference_update(older)
+        missing = list(new)
+        kept.update(zip(missing, self._whole(missing), strict=True))
         for pieces in texts:
-            if found:
-                yield b"".join([kept[p] if p in kept else found[p] for p in pieces])
-            else:
-                yield b"".join(map(kept.__getitem__, pieces))
+            yield b"".join(map(kept.__getitem__, pieces))
+        for p in missing:
+            if len(p) > _KEPT_LENGTH:
+                del kept[p]
 
 
 @lru_cache(maxsize=2)
