@@ -8,7 +8,6 @@ has room, so that sequences of one length also take about the same time.
 from __future__ import annotations
 
 import math
-from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -89,11 +88,10 @@ def pack_documents(
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     groups = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / group)
-    end = array("I", [end_id]).tobytes()
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        ids = [b + end for b in encoder(tokenizer).encode(v.as_py() for v in table.column("text"))]
+        ids = [b for part in encoder(tokenizer).encode(table.column("text").combine_chunks(), end_id) for b in part.to_pylist()]
         sizes = np.array([len(b) // ID_BYTES for b in ids], np.int64)
         doc, start, tokens, sequence, offset = (np.array(c, np.int64) for c in zip(*place(sizes, length), strict=True))
         parts = [ids[d][s * ID_BYTES : (s + n) * ID_BYTES] for d, s, n in zip(doc, start, tokens, strict=True)]

@@ -1,86 +1,133 @@
 """Encoding texts with a tokenizer file, inside Spark tasks.
 
 A tokenizer never joins characters across the start of a white-space run, so a
-text can be encoded word by word.  Words repeat, and each task process keeps
-the ids of those it has met; that is several times faster than encoding whole
-texts and gives the same ids.
+text can be encoded word by word.  Words repeat: only the distinct words of a
+few megabytes are looked up, and each task process keeps the ids of words it
+has met.  That is several times faster than encoding whole texts and gives the
+same ids.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Ids are kept and hashed as little-endian unsigned 32-bit integers.
 ID_BYTES = 4
-#: Control characters that Python takes for white space and tokenizers do not.
-_NO_SPACES = "\x1c\x1d\x1e\x1f"
 _KEPT_WORDS = 400_000
 _KEPT_LENGTH = 40
-#: Text characters whose words are held at a time; one longer text is held alone.
-_CHUNK_CHARS = 50_000
+#: Text whose words are looked up together, in bytes; one longer text is handled alone.
+_SLICE_BYTES = 12_000_000
+
+#: Marks in prepared texts, which therefore must not hold them: no space before, end of text, kept whole.
+_BARE, _END, _WHOLE = "\x1c", "\x1d", "\x1e"
+_MARKS = r"[\x1c-\x1f]"
+#: White space other than single spaces and line breaks between words.
+_ODD_SPACES = (
+    r"^\s|\s$|[ \n][ \n]|[\t\r\f\v\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|" + _MARKS
+)
 
 
 class Encoder:
-    """Ids of texts as bytes; special tokens written out in a text are ordinary text."""
+    """Ids of texts; special tokens written out in a text are ordinary text."""
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._drops_spaces = not self._whole([" \n"])[0]
+        self._drops_spaces = not self._ids([" \n"])[0]
+        vocabulary = self._tokenizer.get_vocab()
+        edges = [i for t, i in vocabulary.items() if (t.endswith("</w>") if self._drops_spaces else t[0] == "Ġ")]
+        self._edges = np.isin(np.arange(max(vocabulary.values()) + 1), edges)
         # words met lately, and those met before them, which come back when met again
         self._kept: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
+    def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
-    def _pieces(self, text: str) -> list[str]:
-        """``text`` cut where tokens cannot cross; a piece after the first starts with its white space."""
-        if any(c in text for c in _NO_SPACES):
-            return [text]
-        if self._drops_spaces:
-            return text.split()
-        if text.split() != text.replace("\n", " ").split(" "):
-            return [text]  # runs of white space, or other kinds of it
-        first, *rest = text.replace("\n", " \n").split(" ")
-        return [first, *(p if p[0] == "\n" else " " + p for p in rest)]
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; none for a missing or empty one."""
-        held: list[list[str]] = []
-        size = 0
-        for text in texts:
-            held.append(self._pieces(text or ""))
-            size += len(text or "")
-            if size >= _CHUNK_CHARS:
-                yield from self._joined(held)
-                held, size = [], 0
-        yield from self._joined(held)
-
-    def _joined(self, texts: list[list[str]]) -> Iterator[bytes]:
+    def _ids_of_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters, encoded as one text, which takes half the time.
+
+        Each word is one unit to the tokenizer: its first id holds the space
+        before it, or its last id is marked as the end of a word.
+        """
+        ids = np.frombuffer(self._ids([" " + " ".join(words)])[0], np.uint32)
+        edge = np.flatnonzero(self._edges[ids]) * ID_BYTES
+        ends = edge + ID_BYTES if self._drops_spaces else np.append(edge[1:], len(ids) * ID_BYTES)
+        if len(ends) != len(words):  # a letter whose lower case is no letter
+            return self._ids([" " + w for w in words])
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+
+    def _parts(self, piece: str) -> list[str]:
+        """A new piece as pieces that are more likely known: without its last punctuation mark or line break."""
+        if len(piece) > 2 and piece[-1] in ",.!?;:" and piece[-2].isalpha():
+            return [*self._parts(piece[:-1]), _BARE + piece[-1]]
+        if piece[:1] == "\n" and len(piece) > 1:
+            return ["\n", _BARE + piece[1:]]
+        return [piece]
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, which follows a space unless it starts with a line break or is marked."""
         if len(self._kept) > _KEPT_WORDS:
             self._older, self._kept = self._kept, {}
         kept, older = self._kept, self._older
-        new = {p for pieces in texts for p in pieces if p not in kept}
+        new = {p for p in pieces if p not in kept}
         kept.update((p, older[p]) for p in new if p in older)
         new.difference_update(older)
-        missing = list(new)
-        kept.update(zip(missing, self._whole(missing), strict=True))
-        for pieces in texts:
-            yield b"".join(map(kept.__getitem__, pieces))
-        for p in missing:
+        parts = {p: self._parts(p) for p in new}
+        missing = {q for own in parts.values() for q in own if q not in kept}
+        words = [p for p in missing if p.isalpha()]
+        others = [p for p in missing if not p.isalpha()]
+        if words:
+            kept.update(zip(words, self._ids_of_words(words), strict=True))
+        texts = [p[1:] if p[:1] == _BARE else p if p[:1] in ("\n", "") else " " + p for p in others]
+        kept.update(zip(others, self._ids(texts), strict=True))
+        kept.update((p, b"".join([kept[q] for q in own])) for p, own in parts.items() if len(own) > 1)
+        found = [kept[p] for p in pieces]
+        for p in new | missing:
             if len(p) > _KEPT_LENGTH:
                 del kept[p]
+        return found
+
+    def _encode_slice(self, texts: pa.Array, end: bytes) -> pa.Array:
+        odd = pc.match_substring_regex(texts, _MARKS if self._drops_spaces else _ODD_SPACES)
+        whole = {_WHOLE + str(i): texts[i].as_py() for i in np.flatnonzero(odd.to_numpy(zero_copy_only=False)).tolist()}
+        if whole:
+            texts = pc.replace_with_mask(texts, odd, pa.array(list(whole), texts.type))
+        if self._drops_spaces:
+            lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, _END, " "))
+        else:
+            marked = pc.binary_join_element_wise(_BARE, pc.replace_substring(texts, "\n", " \n"), " " + _END, "")
+            lists = pc.split_pattern(marked, " ")
+        words = lists.values.dictionary_encode()
+        pieces = words.dictionary.to_pylist()
+        fixed = dict(zip([p if self._drops_spaces else _BARE + p for p in whole], self._ids(list(whole.values())), strict=True))
+        fixed[_END] = end
+        found = iter(self._look_up([p for p in pieces if p not in fixed]))
+        ids = pa.array([fixed[p] if p in fixed else next(found) for p in pieces], pa.binary())
+        joined = ids.take(words.indices)
+        offsets = np.frombuffer(joined.buffers()[1], np.int32)[joined.offset :][lists.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.tobytes()), joined.buffers()[2]])
+
+    def encode(self, texts: pa.Array, end_id: int) -> list[pa.Array]:
+        """The bytes of the ids of each text followed by ``end_id``, as consecutive arrays."""
+        texts = pc.fill_null(texts, "")
+        end = array("I", [end_id]).tobytes()
+        slices = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+        return [self._encode_slice(texts.slice(a, b - a), end) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b > a]
 
 
 @lru_cache(maxsize=2)
@@ -96,12 +143,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """doc_id and ``ids``, the bytes of all ids of the text followed by ``end_id``, in the order of ``docs``."""
-    end = array("I", [end_id]).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [b + end for b in encoder(tokenizer).encode(v.as_py() for v in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            first = 0
+            for ids in encoder(tokenizer).encode(batch.column(1), end_id):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ids)), ids], ["doc_id", "ids"])
+                first += len(ids)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(encode, f"doc_id {kind}, ids binary")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -96,12 +97,16 @@ ODD_TEXTS = [
 ]
 
 
+def _ids(tokenizer, texts, end_id):
+    return [b.as_py() for part in Encoder(tokenizer).encode(pa.array(texts, pa.string()), end_id) for b in part]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_whole_texts(name):
     whole = Tokenizer.from_file(tokenizer_file(name))
     whole.encode_special_tokens = True
-    ids = [np.frombuffer(b, "<u4").tolist() for b in Encoder(tokenizer_file(name)).encode([*ODD_TEXTS, None])]
-    assert ids == [e.ids for e in whole.encode_batch([*ODD_TEXTS, ""], add_special_tokens=False)]
+    found = [np.frombuffer(b, "<u4").tolist() for b in _ids(tokenizer_file(name), [*ODD_TEXTS, None], 7)]
+    assert found == [[*e.ids, 7] for e in whole.encode_batch([*ODD_TEXTS, ""], add_special_tokens=False)]
 
 
 def test_token_files_round_trip(spark, tmp_path):
@@ -110,8 +115,7 @@ def test_token_files_round_trip(spark, tmp_path):
     token_files.write_token_files(documents(spark, texts).repartition(3), path, tokenizer)
     start = 0
     index = {r.doc_id: tuple(r[1:]) for r in token_files.token_index(spark, path).collect()}
-    for d, ids in enumerate(Encoder(tokenizer).encode(texts.values())):
-        ids += bytes(4)
+    for d, ids in enumerate(_ids(tokenizer, list(texts.values()), token_files.END_ID)):
         assert index[d] == (start, len(ids) // 4, zlib.crc32(ids))
         start += len(ids) // 4
     assert [r.doc_id for r in token_files.read_token_files(spark, path, [3, 99]).collect()] == [3]
@@ -126,8 +130,7 @@ def test_packing_covers_every_id_once(spark):
         pieces[r.doc_id, r.doc_tokens].append((r.start, bytes(r.ids)))
         sequences[r.sequence_id].append((r.offset, r.length))
         assert len(r.ids) == 4 * r.length
-    for (doc, text), ids in zip(texts, Encoder(tokenizer).encode(t for _, t in texts), strict=True):
-        ids += np.array([packing.END_ID], "<u4").tobytes()
+    for (doc, text), ids in zip(texts, _ids(tokenizer, [t for _, t in texts], packing.END_ID), strict=True):
         assert b"".join(b for _, b in sorted(pieces[doc, len(ids) // 4])) == ids, text
     for parts in sequences.values():
         at = 0
