@@ -31,6 +31,7 @@ COPY_SHARE = 0.5
 
 _BLOCK = 64
 _GROUP_ROWS = 5000
+_SLICE_ROWS = 500
 
 
 def allowed_edits(length: int) -> int:
@@ -95,11 +96,18 @@ def _name(line: str) -> bytes:
     return hashlib.blake2b(line.encode(), digest_size=16).digest()
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some hundred documents at a time, whose lines and keys then fit in little memory."""
+    for batch in batches:
+        for first in range(0, len(batch), _SLICE_ROWS):
+            yield batch.slice(first, _SLICE_ROWS)
+
+
 _LINES = pa.list_(pa.struct([("line", pa.int32()), ("name", pa.binary()), ("chars", pa.int32())]))
 
 
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         counts, chars, found = [], [], []
         for value in batch.column(1):
             lines = (value.as_py() or "").split("\n")
@@ -111,7 +119,7 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         keys: list[int] = []
         names: list[int] = []
         for value in batch.column(0):
@@ -124,7 +132,7 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         lines = list({x for value in batch.column(0) for x in (value.as_py() or "").split("\n") if len(x) >= CHARS_PER_EDIT})
         names = [_name(x) for x in lines]
         marks = np.array([int.from_bytes(n[:8], "little") for n in names], np.uint64).view(np.int64)
@@ -163,10 +171,11 @@ def line_links(docs: DataFrame) -> DataFrame:
     keyed = texts.mapInArrow(_key_batches, "key long, mark long")
     shared = keyed.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).filter("low != high")
     shared = stored(shared.select("key"), "line-keys")
-    members = stored(keyed.join(shared, "key").distinct(), "line-members")
+    # the hints keep one plan at every size: what is looked up grows with the corpus
+    members = stored(keyed.join(shared.hint("merge"), "key").distinct(), "line-members")
 
     wanted = stored(members.select("mark").distinct(), "line-wanted")
-    lines = texts.mapInArrow(_text_batches, "mark long, name binary, line string").join(wanted, "mark", "left_semi")
+    lines = texts.mapInArrow(_text_batches, "mark long, name binary, line string").join(wanted.hint("merge"), "mark", "left_semi")
     lines = stored(lines.dropDuplicates(["name"]), "line-texts")
 
     blocks = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
