@@ -72,12 +72,12 @@ def shape_of(text: str | None, codecs: tuple[json.JSONDecoder, json.JSONDecoder]
     try:
         value = lenient.decode(text)
     except (ValueError, RecursionError) as exc:
-        return {"kind": "invalid", "keys": None, "types": None, "strict_error": str(exc)[:200]}
+        return {"kind": "invalid", "keys": None, "types": None, "strict_error": str(exc)}
     strict_error = None
     try:
         strict.decode(text)
     except (ValueError, RecursionError) as exc:
-        strict_error = str(exc)[:200]
+        strict_error = str(exc)
     kind = value_type(value)
     if kind != "object":
         return {"kind": kind, "keys": None, "types": None, "strict_error": strict_error}

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 # Measures are plain unsigned decimals: ASCII digits with an optional dot and
 # digits.  Signs, exponents, thousands separators, '.5' and '5.' do not qualify.
-UNSIGNED_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+UNSIGNED_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 # Dates are day first with two-digit day and month and a four-digit year.
-DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
+DATE_TEXT = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
 DATE_FORMAT = "dd-MM-yyyy"
 # Times are HH:mm:ss on a 24-hour clock.
-TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 COMPLETED = "Completed"
 # Hours at which Afternoon, Evening and Night begin; earlier hours are Morning.
@@ -111,12 +111,6 @@ def member_key(c: str | Column, wide: bool = False) -> Column:
     return F.when(c.isNotNull(), surrogate_key(c, wide))
 
 
-def pick_label(key: str | Column, labels: Sequence[str]) -> Column:
-    """A reproducible pick from ``labels`` by the hash of ``key``."""
-    arr = F.array(*[F.lit(x) for x in labels])
-    return F.element_at(arr, (F.pmod(F.hash(col_of(key)), F.lit(len(labels))) + 1).cast("int"))
-
-
 def two_decimals(c: str | Column) -> Column:
     """Half-even rounding to two decimals, printed with two."""
     return F.format_string("%.2f", F.bround(col_of(c), 2))

@@ -2,7 +2,7 @@
 
 Silver applies, in order: drop rows without a key, trim every text field,
 type the six measures, parse the date, validate the time, keep one row per
-trimmed key, add the date parts.  Each step is also usable on its own.
+trimmed key, add the date parts.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ridelake.functions import rules
 from ridelake.functions.schema import FIELD_NAMES, MEASURES
@@ -28,21 +27,6 @@ def require_keys(df: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     return df.filter(cond)
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Trim leading and trailing spaces (not tabs) from every STRING column."""
-    return df.select(
-        *[
-            F.trim(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
-    )
-
-
-def parse_unsigned(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
-    """Type measures as DOUBLE when they are unsigned decimals, else NULL."""
-    return df.withColumns({c: rules.unsigned_number(c) for c in cols})
-
-
 def nan_to_null(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:
     return df.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in cols})
 
@@ -56,25 +40,12 @@ def keep_non_negative(df: DataFrame, cols: Sequence[str] = ("Booking_Value", "Ri
     return df.filter(cond)
 
 
-def parse_date(df: DataFrame, col: str = "Date", fmt: str = rules.DATE_FORMAT) -> DataFrame:
-    return df.withColumn(col, rules.strict_date(col, fmt))
-
-
-def normalize_time(df: DataFrame, col: str = "Time") -> DataFrame:
-    return df.withColumn(col, rules.strict_time(col))
-
-
 def add_date_parts(df: DataFrame, col: str = "Date") -> DataFrame:
     return df.withColumns(
         {"year": F.year(col), "month": F.month(col), "day": F.dayofmonth(col)}
     )
 
 
-def completed_only(df: DataFrame, col: str = "Booking_Status", status: str = rules.COMPLETED) -> DataFrame:
-    """Rides whose status is exactly ``status``: case and spaces matter."""
-    return df.filter(F.col(col) == status)
-
-
 def cleaned_columns(key: str = KEY) -> list[Column]:
     """Silver's cleaning of the 22 bronze text fields as one projection."""
     out = []

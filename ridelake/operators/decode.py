@@ -3,15 +3,17 @@
 ``decode_raw`` is how bronze reads a message (every field as text),
 ``decode_typed`` how the alert stream reads it (measures DOUBLE, flags INT).
 Both use ``from_json`` with a fixed schema, so keys match case-sensitively,
-unknown keys vanish and a value that is not one JSON object yields NULLs.
+unknown keys vanish and a value that is not exactly one JSON object yields
+NULLs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA, TYPED_SCHEMA
 
@@ -27,49 +29,48 @@ def _unquote_non_numeric(c: Column) -> Column:
     return out.otherwise(c)
 
 
-def payload_text(df: DataFrame, col: str = "value", alias: str = "value_text") -> DataFrame:
-    """Add the message payload decoded as UTF-8 text."""
-    return df.withColumn(alias, F.col(col).cast("string"))
-
-
 def _text(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("string")
 
 
+def _one_object(text: Column, schema: StructType) -> Column:
+    """The text's JSON object in an array of one, NULL inside unless the text is exactly one object.
+
+    Spark's reader stops after the first value.  Read as the inside of an
+    array, trailing text is an error and a second object a second element.
+    """
+    several = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    whole = F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    return F.transform(F.array(several), lambda a: F.when(whole & (F.size(a) == 1), F.get(a, F.lit(0))))
+
+
 def decode_raw(df: DataFrame, col: str | Column = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Messages to the 22 text fields; ``keep`` names columns to carry along.
 
-    The JSON is parsed once into a struct column and the fields are read from
-    it in a second projection, so each message is parsed once, not per field.
+    ``inline`` turns the object into columns, so each message is parsed once
+    even if later filters on a field move below other steps.
     """
-    parsed = df.select(*[F.col(k) for k in keep], F.from_json(_text(col), RAW_SCHEMA).alias("_ride"))
-    return parsed.select(
-        *[F.col(k) for k in keep],
-        *[_unquote_non_numeric(F.col("_ride")[n]).alias(n) for n in FIELD_NAMES],
-    )
+    parsed = df.select(*keep, F.inline(_one_object(_text(col), RAW_SCHEMA)))
+    return parsed.select(*keep, *[_unquote_non_numeric(F.col(n)).alias(n) for n in FIELD_NAMES])
 
 
 def decode_typed(df: DataFrame, col: str | Column = "value", keep: Sequence[str] = ()) -> DataFrame:
-    """Messages to the 22 typed fields; a wrong JSON type nulls only its field."""
-    parsed = df.select(*[F.col(k) for k in keep], F.from_json(_text(col), TYPED_SCHEMA).alias("_ride"))
-    return parsed.select(*[F.col(k) for k in keep], *[F.col("_ride")[n].alias(n) for n in FIELD_NAMES])
+    """Messages to the 22 typed fields; a wrong JSON type nulls only its field.
+
+    The reader takes the quoted texts "NaN" and "Infinity" for numbers; a
+    field that is not finite is therefore looked at again.
+    """
+    text = _text(col)
+    parsed = df.select(*keep, text.alias("_text"), F.inline(_one_object(text, TYPED_SCHEMA)))
 
+    def number(name: str) -> Column:
+        odd = F.isnan(name) | (F.abs(name) == float("inf"))
+        return F.when(odd & F.get_json_object("_text", f"$.{name}").isNotNull(), None).otherwise(F.col(name))
 
-def flatten_struct(df: DataFrame, col: str) -> DataFrame:
-    """Replace a struct column by its fields, in place."""
-    cols = []
-    for c in df.columns:
-        cols.append(F.col(f"`{c}`.*") if c == col else F.col(f"`{c}`"))
-    return df.select(*cols)
+    doubles = {f.name for f in TYPED_SCHEMA.fields if isinstance(f.dataType, DoubleType)}
+    return parsed.select(*keep, *[(number(n) if n in doubles else F.col(n)).alias(n) for n in FIELD_NAMES])
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
-
-
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select and name output columns: ``{output_name: source column}``."""
-    return df.select(
-        *[(F.col(src) if isinstance(src, str) else src).alias(name) for name, src in mapping.items()]
-    )

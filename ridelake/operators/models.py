@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions import rules
-from ridelake.operators.joins import join_small
+from ridelake.operators.components import connected_components
 from ridelake.operators.star import Star
 
 COMPLETED = rules.COMPLETED
@@ -26,46 +26,25 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def customer_driver_components(silver: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def customer_driver_components(silver: DataFrame) -> DataFrame:
     """Connected components of the customer-driver graph of completed rides.
 
-    Labels propagate by minimum over the distinct edges, customer to driver
-    and back, until no customer label changes.  A component's label is its
-    smallest customer id.
+    A component's label is its smallest customer id.
     """
-    rides = silver.filter(
-        (F.col("Booking_Status") == COMPLETED) & F.col("Customer_ID").isNotNull() & F.col("Driver_ID").isNotNull()
-    ).select(F.col("Customer_ID").alias("c"), F.col("Driver_ID").alias("d"))
-    pairs = _cut(rides.groupBy("c", "d").agg(F.count(F.lit(1)).alias("n")))
-    label_c = _cut(pairs.select("c").distinct().withColumn("label", F.col("c")))
-    for _ in range(max_rounds):
-        label_d = pairs.join(label_c, "c").groupBy("d").agg(F.min("label").alias("label"))
-        new_c = (
-            pairs.join(label_d, "d")
-            .groupBy("c")
-            .agg(F.min("label").alias("label"))
-        )
-        new_c = _cut(new_c.join(label_c.withColumnRenamed("label", "old"), "c").select(
-            "c", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("moved")
-        ))
-        moved = new_c.filter("moved").count()
-        label_c = new_c.select("c", "label")
-        if moved == 0:
-            break
-    label_d = pairs.join(label_c, "c").groupBy("d").agg(F.min("label").alias("label"))
-    nodes = (
-        label_c.join(pairs.groupBy("c").agg(F.sum("n").alias("node_rides")), "c")
-        .select(F.col("c").alias("node_id"), F.lit("customer").alias("node_kind"), F.col("label").alias("component"), "node_rides")
-        .unionByName(
-            label_d.join(pairs.groupBy("d").agg(F.sum("n").alias("node_rides")), "d").select(
-                F.col("d").alias("node_id"), F.lit("driver").alias("node_kind"), F.col("label").alias("component"), "node_rides"
-            )
-        )
-    )
+    completed = (F.col("Booking_Status") == COMPLETED) & F.col("Customer_ID").isNotNull() & F.col("Driver_ID").isNotNull()
+    # the first letter keeps equal ids apart and puts customers first
+    pairs = silver.filter(completed).groupBy(
+        F.concat(F.lit("c"), "Customer_ID").alias("a"), F.concat(F.lit("d"), "Driver_ID").alias("b")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    pairs = _cut(pairs)
+    rides = pairs.select(F.explode(F.array("a", "b")).alias("node"), "n").groupBy("node").agg(F.sum("n").alias("node_rides"))
+    nodes = connected_components(pairs).join(rides, "node")
     sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    kind = F.when(F.startswith("node", F.lit("c")), "customer").otherwise("driver")
     return nodes.join(sizes, "component").select(
-        "node_id", "node_kind", "component", "component_size", F.col("node_rides").cast("long")
-    )
+        F.substr("node", F.lit(2)).alias("node_id"), kind.alias("node_kind"), F.substr("component", F.lit(2)).alias("component"),
+        "component_size", F.col("node_rides").cast("long"),
+    )
 
 
 def zone_profiles(star: Star) -> DataFrame:
@@ -78,7 +57,7 @@ def zone_profiles(star: Star) -> DataFrame:
     loc = star.dim_location.filter(F.col("location").isNotNull()).select(
         F.col("location_key").alias("pickup_location_key"), F.col("location").alias("zone")
     )
-    per_zone = join_small(per_key, loc, "pickup_location_key", "inner")
+    per_zone = per_key.join(loc, "pickup_location_key", "inner")
     parts = [F.sum(F.when(F.col("time_of_day") == p, F.col("n")).otherwise(0)).alias(f"p{i}") for i, p in enumerate(rules.DAY_PARTS)]
     counts = per_zone.groupBy("zone").agg(F.sum("n").alias("rides"), *parts)
     return counts.select(
@@ -155,7 +134,7 @@ def fare_anomaly_scores(star: Star, threshold: float = 3.0) -> DataFrame:
     stats = rides.groupBy("vehicle_type").agg(
         F.avg("fare_per_distance").alias("mu"), F.stddev_pop("fare_per_distance").alias("sd")
     ).withColumnRenamed("vehicle_type", "_vt")
-    joined = join_small(rides, stats, rides["vehicle_type"].eqNullSafe(stats["_vt"]), "inner")
+    joined = rides.join(stats, rides["vehicle_type"].eqNullSafe(stats["_vt"]), "inner")
     z = F.when(F.col("sd") != 0, (F.col("fare_per_distance") - F.col("mu")) / F.col("sd"))
     return joined.select("booking_id", "vehicle_type", "fare_per_distance", z.alias("z")).withColumn(
         "anomaly", F.coalesce(F.abs("z") > threshold, F.lit(False))
@@ -163,7 +142,7 @@ def fare_anomaly_scores(star: Star, threshold: float = 3.0) -> DataFrame:
 
 
 def demand_forecast(silver: DataFrame, history_days: int = 28, weeks: int = 4) -> DataFrame:
-    """Next-day bookings per pickup zone and hour.
+    """Next-day bookings for every pickup zone and each of its 24 hours.
 
     The forecast blends the zone-hour's mean daily bookings over the last
     ``history_days`` days with its mean over the same weekday in the last
@@ -178,10 +157,12 @@ def demand_forecast(silver: DataFrame, history_days: int = 28, weeks: int = 4) -
                            F.lit(0.0).alias("recent_mean"), F.lit(0.0).alias("weekday_mean"))
     target = F.date_add(F.lit(last), 1)
     lo = F.date_sub(F.lit(last), history_days - 1)
-    recent = rows.filter(F.col("d") >= lo)
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    everywhere = rows.select("zone").distinct().select("zone", hours, F.lit(None).cast("date").alias("d"))
+    recent = rows.filter(F.col("d") >= lo).select("zone", "hour", "d").unionByName(everywhere)
     same_weekday = (F.dayofweek("d") == F.dayofweek(target)) & (F.col("d") >= F.date_sub(target, 7 * weeks))
     agg = recent.groupBy("zone", "hour").agg(
-        F.count(F.lit(1)).alias("n_recent"), F.count(F.when(same_weekday, 1)).alias("n_weekday")
+        F.count("d").alias("n_recent"), F.count(F.when(same_weekday, 1)).alias("n_weekday")
     )
     recent_mean = F.col("n_recent") / F.lit(float(history_days))
     weekday_mean = F.col("n_weekday") / F.lit(float(weeks))

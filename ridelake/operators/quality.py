@@ -130,12 +130,13 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
         F.lit("superseded").alias("reason"),
         F.lit(1).alias("rows"),
     )
-    return null_key.unionByName(repeats).unionByName(superseded)
+    rejects = null_key.unionByName(repeats).unionByName(superseded)
+    return rejects.select(*FIELD_NAMES, "reason", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows").cast("long"))).alias("copy")).drop("copy")
 
 
 def silver_reject_counts(rejects: DataFrame) -> DataFrame:
     reasons = rejects.sparkSession.createDataFrame([("null_key",), ("exact_repeat",), ("superseded",)], "reason string")
-    agg = rejects.groupBy("reason").agg(F.sum("rows").alias("rows"))
+    agg = rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
     return reasons.join(agg, "reason", "left").select("reason", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
 
 
@@ -208,7 +209,7 @@ def quoted_number_report(log: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(f).alias("field"),
                 present.alias("present"),
-                (present & F.col(f"t.{f}").isNull()).alias("nulled"),
+                (present & (F.col(f"t.{f}").isNull() | (jt == "string"))).alias("nulled"),
                 (jt == "string").alias("quoted"),
             )
         )

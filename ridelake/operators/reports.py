@@ -2,18 +2,21 @@
 
 Each report aggregates the fact first and joins dimension attributes onto
 the aggregated rows, so joins touch one row per group rather than one row
-per ride.  The calendar (one row per day) is the only side broadcast without
-a check; other dimensions go through ``join_small``.
+per ride.  The calendar (one row per day) is the only side that is always
+broadcast; for other dimensions Spark decides by their size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
 from ridelake.functions import rules
-from ridelake.operators.joins import join_small
+from ridelake.operators.decode import decode_typed
 from ridelake.operators.star import Star
 
 COMPLETED = rules.COMPLETED
@@ -54,7 +57,7 @@ def revenue_by_time_of_day_payment(star: Star) -> DataFrame:
             F.avg("fare_per_distance").alias("mean_fare_per_km"),
         )
     )
-    named = join_small(agg, star.dim_payment, "payment_key", "left")
+    named = agg.join(star.dim_payment, "payment_key", "left")
     return named.select("time_of_day", "payment_method", "rides", "revenue", "mean_fare_per_km")
 
 
@@ -128,7 +131,7 @@ def _route_names(star: Star, agg: DataFrame) -> DataFrame:
     loc = star.dim_location.filter(F.col("location").isNotNull())
     pick = loc.select(F.col("location_key").alias("pickup_location_key"), F.col("location").alias("pickup"))
     drop = loc.select(F.col("location_key").alias("drop_location_key"), F.col("location").alias("dropoff"))
-    return join_small(join_small(agg, pick, "pickup_location_key", "inner"), drop, "drop_location_key", "inner")
+    return agg.join(pick, "pickup_location_key").join(drop, "drop_location_key")
 
 
 def top_routes(star: Star, n: int = 20) -> DataFrame:
@@ -167,7 +170,7 @@ def pickup_zone_monthly_rank(star: Star, top: int = 5) -> DataFrame:
     loc = star.dim_location.filter(F.col("location").isNotNull()).select(
         F.col("location_key").alias("pickup_location_key"), F.col("location").alias("zone")
     )
-    zones = join_small(monthly, loc, "pickup_location_key", "inner").groupBy("month", "zone").agg(
+    zones = monthly.join(loc, "pickup_location_key", "inner").groupBy("month", "zone").agg(
         F.sum("rides").alias("rides")
     )
     rank = F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("rides").desc()))
@@ -262,7 +265,7 @@ def revenue_rollup_vehicle_payment(star: Star) -> DataFrame:
         .groupBy("vehicle_type", "payment_key")
         .agg(F.count(F.lit(1)).alias("rides"), F.sum("booking_value").alias("revenue"))
     )
-    named = join_small(agg, star.dim_payment, "payment_key", "left")
+    named = agg.join(star.dim_payment, "payment_key", "left")
     rolled = named.rollup("vehicle_type", "payment_method").agg(
         F.sum("rides").alias("rides"), F.sum("revenue").alias("revenue"), F.grouping_id().alias("_g")
     )
@@ -428,3 +431,103 @@ def approx_fare_quantiles_by_vehicle(silver: DataFrame, accuracy: int = 10_000)
     q = F.percentile_approx("Booking_Value", [0.5, 0.9], accuracy)
     agg = rides.groupBy("Vehicle_Type").agg(F.count(F.lit(1)).alias("rides"), q.alias("q"))
     return agg.select("Vehicle_Type", "rides", F.col("q")[0].alias("p50_fare"), F.col("q")[1].alias("p90_fare"))
+
+
+def driver_utilisation_daily(silver: DataFrame) -> DataFrame:
+    """Per driver and day: completed rides and the hours between the first and last booking."""
+    rows = silver.filter(F.col("Driver_ID").isNotNull() & F.col("Date").isNotNull())
+    days = rows.groupBy("Driver_ID", F.col("Date").alias("ride_date")).agg(
+        F.count_if(F.col("Booking_Status") == COMPLETED).alias("completed_rides"),
+        F.min("Time").alias("first_booking"), F.max("Time").alias("last_booking"),
+    )
+
+    def seconds(name: str) -> F.Column:
+        return F.unix_seconds(rules.ride_moment("ride_date", name))
+
+    return days.withColumn("hours_between", (seconds("last_booking") - seconds("first_booking")) / 3600)
+
+
+def booking_status_history(log: DataFrame) -> DataFrame:
+    """Every status a booking went through, with the time it held and its messages.
+
+    A message whose value repeats an earlier one of the booking is a re-send
+    and is ignored.  A status that returns is a new version.
+    """
+    position = ("timestamp", "partition", "offset")
+    rides = decode_typed(log, "value", keep=(*position, "value")).filter("Booking_ID is not null")
+    key, status = F.trim("Booking_ID").alias("Booking_ID"), F.trim("Booking_Status").alias("Booking_Status")
+    first = rides.groupBy(key, "value").agg(F.min(F.struct(*position, status)).alias("m")).select("Booking_ID", "m.*")
+    order = Window.partitionBy("Booking_ID").orderBy(*position)
+    before = F.lag(F.struct("Booking_Status")).over(order)
+    changed = before.isNull() | ~before["Booking_Status"].eqNullSafe(F.col("Booking_Status"))
+    numbered = first.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(order).cast("int"))
+    versions = numbered.groupBy("Booking_ID", "version").agg(
+        F.first("Booking_Status").alias("Booking_Status"), F.min("timestamp").alias("valid_from"), F.count(F.lit(1)).alias("messages")
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("Booking_ID").orderBy("version"))
+    return versions.select("Booking_ID", "version", "Booking_Status", "valid_from", until.alias("valid_to"), "messages")
+
+
+#: How a fact row finds each dimension; a location plays two parts.
+ROLES = {
+    "date": ("dim_date", "date_key", "date_key"),
+    "payment": ("dim_payment", "payment_key", "payment_key"),
+    "customer": ("dim_customer", "customer_id", "customer_id"),
+    "driver": ("dim_driver", "driver_id", "driver_id"),
+    "pickup": ("dim_location", "pickup_location_key", "location_key"),
+    "drop": ("dim_location", "drop_location_key", "location_key"),
+}
+AGGREGATES = {"sum": F.sum, "mean": F.avg, "min": F.min, "max": F.max}
+
+
+def star_attributes(star: Star) -> dict[str, tuple[str, str]]:
+    """Attribute name to its role and dimension column; locations are pickup_location and drop_location."""
+    found = {}
+    tables = star.tables()
+    for role, (dimension, fact_key, key) in ROLES.items():
+        for column in tables[dimension].columns:
+            name = f"{role}_{column}" if dimension == "dim_location" else column
+            if column != key or fact_key == key:
+                found.setdefault("driver_vehicle_type" if (role, column) == ("driver", "vehicle_type") else name, (role, column))
+    return found
+
+
+def star_query(star: Star, by: Sequence[str], measures: Mapping[str, tuple[str, str | None]]) -> DataFrame:
+    """Any measures of the fact, grouped by any attributes of the dimensions.
+
+    ``measures`` names each result column with ("count", None) or an aggregate
+    (sum, mean, min, max) and a numeric fact column.  Facts without a matching
+    member count under NULL.  The fact is summed up by key before the names
+    are joined, and every key joins one member, so no fact counts twice.
+    """
+    attributes, fact = star_attributes(star), star.fact_rides
+    numeric = {f.name for f in fact.schema.fields if isinstance(f.dataType, NumericType)}
+    for name in by:
+        if name not in attributes:
+            raise ValueError(f"unknown attribute {name!r}; known are {sorted(attributes)}")
+    for name, (how, column) in measures.items():
+        if not (how == "count" and column is None or how in AGGREGATES and column in numeric):
+            raise ValueError(f"unknown measure {name!r}: {how} of {column}")
+    roles = list(dict.fromkeys(attributes[name][0] for name in by))
+    keys = [ROLES[r][1] for r in roles]
+    # a mean is carried as sum and count until the last grouping
+    parts = {}
+    for name, (how, column) in measures.items():
+        if how == "mean":
+            parts |= {f"{name}_sum": F.sum(column), f"{name}_n": F.count(column)}
+        else:
+            parts[name] = F.count(F.lit(1)) if how == "count" else AGGREGATES[how](column)
+    rows = fact.groupBy(*keys).agg(*[a.alias(n) for n, a in parts.items()])
+    for role in roles:
+        dimension, fact_key, key = ROLES[role]
+        wanted = [(n, attributes[n][1]) for n in by if attributes[n][0] == role]
+        members = star.tables()[dimension].filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key"))
+        members = members.agg(F.min(F.struct(*[F.col(c).alias(f"_{n}") for n, c in wanted])).alias("_m")).select("_key", "_m.*")
+        rows = rows.join(members, rows[fact_key] == members["_key"], "left").drop("_key")
+    last = []
+    for name, (how, _) in measures.items():
+        if how == "mean":
+            last.append((F.sum(f"{name}_sum") / F.nullif(F.sum(f"{name}_n"), F.lit(0))).alias(name))
+        else:
+            last.append((F.coalesce(F.sum(name), F.lit(0)) if how == "count" else AGGREGATES[how](name)).alias(name))
+    return rows.groupBy(*[F.col(f"_{n}").alias(n) for n in by]).agg(*last)

@@ -8,12 +8,11 @@ stores.  The calendar is the only dimension looked up by value.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelake.functions import rules
 from ridelake.functions.schema import FACT_COLUMNS
@@ -22,29 +21,18 @@ from ridelake.operators.decode import lowercase_columns
 
 CALENDAR_START = "2024-01-01"
 CALENDAR_END = "2024-12-31"
-# A label list larger than this is joined instead of inlined into the plan.
-MAX_INLINE_LABELS = 10_000
-
-
-def labels_from(labels: DataFrame, id_col: str = "label_id", text_col: str = "label") -> list[str] | None:
-    """The label texts in id order, or None when the list is too long to inline."""
-    head = labels.orderBy(id_col).select(text_col).limit(MAX_INLINE_LABELS + 1).collect()
-    if len(head) > MAX_INLINE_LABELS:
-        return None
-    return [r[0] for r in head]
 
 
 def dim_customer(silver: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per customer id (NULL once) with a label picked by hash."""
-    customers = silver.select(F.col("customer_id")).distinct()
-    inline = labels_from(labels)
-    if inline is not None:
-        return customers.select("customer_id", rules.pick_label("customer_id", inline).alias("customer_name"))
-    # Long label lists: label ids are positions 1..n, so join on the position.
-    n = labels.count()
-    keyed = customers.withColumn("_pos", (F.pmod(F.hash("customer_id"), F.lit(n)) + 1).cast("int"))
-    named = labels.select(F.col("label_id").cast("int").alias("_pos"), F.col("label").alias("customer_name"))
-    return keyed.join(named, "_pos", "left").select("customer_id", "customer_name")
+    """One row per customer id (NULL once) with a label picked by the hash of the id.
+
+    The labels are numbered in the order of their ids, which may have gaps.
+    """
+    order = Window.orderBy("label_id", "label")
+    numbered = labels.select(F.row_number().over(order).alias("_position"), F.col("label").alias("customer_name"))
+    position = F.pmod(F.hash("customer_id"), F.lit(max(1, labels.count()))) + 1
+    customers = silver.select("customer_id").distinct().withColumn("_position", position)
+    return customers.join(numbered, "_position", "left").select("customer_id", "customer_name")
 
 
 def dim_driver(silver: DataFrame) -> DataFrame:
@@ -137,26 +125,3 @@ def build_star(silver: DataFrame, labels: DataFrame, start: str = CALENDAR_START
         dim_location=dim_location(s),
         dim_date=dim_date(spark, start, end),
     )
-
-
-def lookup_key(fact: DataFrame, dim: DataFrame, on: str, key: str) -> DataFrame:
-    """Left join a dimension's key by its natural column; NULL never matches."""
-    return fact.join(dim.select(on, key), on, "left")
-
-
-def lookup_roles(fact: DataFrame, dim: DataFrame, on: str, key: str, roles: Sequence[str]) -> DataFrame:
-    """One left join per role column, naming each key ``<role>_key``."""
-    out = fact
-    for role in roles:
-        d = dim.select(F.col(on).alias(role), F.col(key).alias(f"{role}_key"))
-        out = out.join(d, role, "left")
-    return out
-
-
-def lookup_date_key(fact: DataFrame, calendar: DataFrame, on: str = "date") -> DataFrame:
-    """Left join the calendar's key; the calendar has one row per day, a fixed bound."""
-    return fact.join(F.broadcast(calendar.select(on, "date_key")), on, "left")
-
-
-def calendar_days(start: str = CALENDAR_START, end: str = CALENDAR_END) -> int:
-    return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1

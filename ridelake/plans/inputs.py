@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.functions.schema import LOG_SCHEMA, RAW_SCHEMA
 from ridelake.operators.clean import silver_rows
 from ridelake.operators.star import Star, build_star
+from ridelake.sources.tables import new_run_dir, overwrite_table, read_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -34,6 +35,15 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rows(ride_bronze(spark, data_dir))
 
 
-def star(spark: SparkSession, data_dir: str) -> Star:
-    """The gold star over the folder's bronze, as lazy DataFrames."""
-    return build_star(silver(spark, data_dir), name_labels(spark, data_dir))
+def star(spark: SparkSession, data_dir: str, stored: bool = False) -> Star:
+    """The gold star over the folder's bronze, as lazy DataFrames.
+
+    With ``stored`` silver is written to a run folder first, for reports that
+    would otherwise compute it once for the fact and again for dimensions.
+    """
+    rows = silver(spark, data_dir)
+    if stored:
+        path = new_run_dir(spark, "silver")
+        overwrite_table(rows, path)
+        rows = read_table(spark, path, rows.schema)
+    return build_star(rows, name_labels(spark, data_dir))

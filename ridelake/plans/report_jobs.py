@@ -20,9 +20,11 @@ from ridelake.plans.batch_jobs import _gold
 from ridelake.sources import tables
 
 
-def _star_report(fn):
+def _star_report(fn, dimensions: bool = False):
+    """A report over the star; with ``dimensions`` it reads them too, so silver is computed once and stored."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(inputs.star(spark, data_dir))
+        return fn(inputs.star(spark, data_dir, stored=dimensions))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -56,23 +58,23 @@ def _log_report(fn):
     return job
 
 
-revenue_by_time_of_day_payment = _star_report(reports.revenue_by_time_of_day_payment)
+revenue_by_time_of_day_payment = _star_report(reports.revenue_by_time_of_day_payment, dimensions=True)
 daily_ride_summary = _star_report(reports.daily_ride_summary)
 monthly_vehicle_mix = _star_report(reports.monthly_vehicle_mix)
 cancellation_reason_breakdown = _star_report(reports.cancellation_reason_breakdown)
-top_routes = _star_report(reports.top_routes)
-pickup_zone_monthly_rank = _star_report(reports.pickup_zone_monthly_rank)
+top_routes = _star_report(reports.top_routes, dimensions=True)
+pickup_zone_monthly_rank = _star_report(reports.pickup_zone_monthly_rank, dimensions=True)
 driver_scorecard = _star_report(reports.driver_scorecard)
-customer_summary = _star_report(reports.customer_summary)
+customer_summary = _star_report(reports.customer_summary, dimensions=True)
 top_customers_share = _star_report(reports.top_customers_share)
 weekday_time_of_day_matrix = _star_report(reports.weekday_time_of_day_matrix)
-revenue_rollup_vehicle_payment = _star_report(reports.revenue_rollup_vehicle_payment)
+revenue_rollup_vehicle_payment = _star_report(reports.revenue_rollup_vehicle_payment, dimensions=True)
 turnaround_by_vehicle_hour = _star_report(reports.turnaround_by_vehicle_hour)
 high_fare_per_km_rides = _star_report(reports.high_fare_per_km_rides)
 rolling_7day_completed = _star_report(reports.rolling_7day_completed)
 customer_retention_monthly = _star_report(reports.customer_retention_monthly)
-zone_demand_clusters = _star_report(models.zone_demand_clusters)
-fare_anomaly_scores = _star_report(models.fare_anomaly_scores)
+zone_demand_clusters = _star_report(models.zone_demand_clusters, dimensions=True)
+fare_anomaly_scores = _star_report(models.fare_anomaly_scores, dimensions=True)
 
 rating_histogram = _silver_report(reports.rating_histogram)
 rebook_after_failure = _silver_report(reports.rebook_after_failure)
@@ -82,6 +84,7 @@ approx_fare_quantiles_by_vehicle = _silver_report(reports.approx_fare_quantiles_
 customer_driver_components = _silver_report(models.customer_driver_components)
 fare_rate_model = _silver_report(models.fare_rate_model)
 demand_forecast = _silver_report(models.demand_forecast)
+driver_utilisation_daily = _silver_report(reports.driver_utilisation_daily)
 cancellation_risk_model = _silver_report(models.cancellation_risk_model)
 
 measure_parse_failures = _bronze_report(quality.measure_parse_failures)
@@ -93,6 +96,7 @@ conflicting_bookings = _bronze_report(quality.conflicting_bookings)
 schema_drift_keys = _log_report(quality.schema_drift_keys)
 quoted_number_report = _log_report(quality.quoted_number_report)
 late_message_report = _log_report(quality.late_messages)
+booking_status_history = _log_report(reports.booking_status_history)
 
 
 def malformed_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +186,10 @@ def location_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = inputs.star(spark, data_dir).dim_location.filter(F.col("location").isNotNull())
     agg = dim.groupBy("location_key").agg(F.count(F.lit(1)).alias("name_count"), F.array_sort(F.collect_list("location")).alias("names"))
     return agg.filter(F.col("name_count") >= 2).select("location_key", F.col("name_count").cast("int"), "names")
+
+
+def star_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, revenue and mean distance by quarter, pickup location and payment method."""
+    star = inputs.star(spark, data_dir, stored=True)
+    measures = {"rides": ("count", None), "revenue": ("sum", "booking_value"), "mean_distance": ("mean", "ride_distance")}
+    return reports.star_query(star, ["quarter", "pickup_location", "payment_method"], measures)

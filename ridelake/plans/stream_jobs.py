@@ -1,130 +1,153 @@
 """Streaming jobs over a data folder's topic log.
 
-The folder's ``ride_messages`` table is staged as a file log in time-ordered
-segments (one segment per micro-batch), then the job streams it with a
-checkpoint under a fresh run folder.  Jobs that must survive a restart stage
-the first half of the log, run until it is consumed, stop, stage the rest and
-restart from the same checkpoint.
+The folder's ``ride_messages`` table is staged as a file log, which the job
+streams with a checkpoint under a fresh run folder.  Jobs that must survive a
+restart, and those whose watermark has to move, get the log in consecutive
+time ranges and are started again from their checkpoint for each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions.schema import BRONZE_LOG_SCHEMA
 from ridelake.plans import inputs
 from ridelake.sources import tables
+from ridelake.sources.log import from_offsets
 from ridelake.streaming import jobs, metrics
 
-SEGMENTS = 8
-FILES_PER_SEGMENT = 2
+#: From here on the messages of the log arrive while the live alert job runs.
+LIVE_FROM = "2024-03-07 00:00:00"
 
 
-def _staged(spark: SparkSession, data_dir: str, name: str, halves: bool = False):
+def _streamed(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    start: Callable[[DataFrame, jobs.StreamRun], StreamingQuery | list[StreamingQuery]],
+    parts: int = 1,
+) -> jobs.StreamRun:
+    """Run ``start`` over the log, once for each of ``parts`` time ranges as they are appended."""
     run = jobs.StreamRun(tables.new_run_dir(spark, name))
-    log_path = f"{run.root}/log"
-    parts = jobs.log_segments(inputs.ride_messages(spark, data_dir), SEGMENTS)
-    if halves:
-        return run, log_path, parts
-    jobs.append_segments(parts, log_path, FILES_PER_SEGMENT)
-    return run, log_path, []
+    path = f"{run.root}/log"
+    log = inputs.ride_messages(spark, data_dir)
+    for part in jobs.log_segments(log, parts) if parts > 1 else [log]:
+        part.write.mode("append").parquet(path)
+        queries = start(jobs.topic_from(spark, path, run, "earliest"), run)
+        jobs.await_all(spark, queries if isinstance(queries, list) else [queries])
+    return run
 
 
 def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """First message per raw booking key; the key's later messages are dropped for good."""
-    run, log_path, _ = _staged(spark, data_dir, "stream-dedup")
-    out = run.table("deduped")
-    jobs.run_available(jobs.start_dedup_stream(spark, log_path, out, run.checkpoint("dedup"), FILES_PER_SEGMENT))
-    return spark.read.parquet(out)
+    run = _streamed(
+        spark, data_dir, "stream-dedup", lambda log, run: jobs.start_dedup_stream(log, run.table("deduped"), run.checkpoint("dedup"))
+    )
+    return spark.read.parquet(run.table("deduped"))
 
 
 def bounded_state_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dedup whose key state expires 10 minutes of message time after the key was seen."""
-    run, log_path, _ = _staged(spark, data_dir, "bounded-dedup")
-    out = run.table("deduped")
-    jobs.run_available(
-        jobs.start_dedup_stream(spark, log_path, out, run.checkpoint("dedup"), FILES_PER_SEGMENT, bounded=True)
-    )
-    return spark.read.parquet(out)
 
+    def start(log: DataFrame, run: jobs.StreamRun) -> StreamingQuery:
+        return jobs.start_dedup_stream(log, run.table("deduped"), run.checkpoint("dedup"), bounded=True)
+
+    return spark.read.parquet(_streamed(spark, data_dir, "bounded-dedup", start, parts=4).table("deduped"))
 
-def _metric(spark: SparkSession, data_dir: str, metric: str) -> tuple[jobs.StreamRun, DataFrame]:
-    run, log_path, _ = _staged(spark, data_dir, f"stream-{metric}")
-    jobs.run_available(jobs.metric_stream(spark, log_path, metric, run, FILES_PER_SEGMENT))
-    final = jobs.latest_per(jobs.read_batches(spark, run.table(f"{metric}_updates")), ("window_start",))
-    return run, final
+
+def _metric(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
+    run = _streamed(spark, data_dir, f"stream-{metric}", lambda log, run: jobs.metric_stream(log, metric, run))
+    return jobs.latest_per(jobs.read_batches(spark, run.table(f"{metric}_updates")), ("window_start",))
 
 
 def cancellation_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cancellation metric of every 1-minute window of the deduplicated topic."""
-    _, final = _metric(spark, data_dir, "cancellation")
+    final = _metric(spark, data_dir, "cancellation")
     return final.select("window_start", "window_end", "total_rides", "driver_cancel", "incomplete", "cancel_percent")
 
 
 def value_per_km_per_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final fare-per-km metric of every 5-minute window of completed, deduplicated rides."""
-    _, final = _metric(spark, data_dir, "value_per_km")
+    final = _metric(spark, data_dir, "value_per_km")
     return final.select("window_start", "window_end", "sum_value", "sum_distance", "value_per_km")
 
 
 def cancellation_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose final cancellation share exceeds 3%, with the alert text."""
-    _, final = _metric(spark, data_dir, "cancellation")
-    return metrics.cancellation_alerts(final).select(
+    return metrics.cancellation_alerts(_metric(spark, data_dir, "cancellation")).select(
         "window_start", "window_end", "total_rides", "driver_cancel", "incomplete", "cancel_percent", "message"
     )
 
 
 def value_per_km_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows whose final fare per km exceeds 50, with the alert text."""
-    _, final = _metric(spark, data_dir, "value_per_km")
-    return metrics.value_alerts(final).select(
+    return metrics.value_alerts(_metric(spark, data_dir, "value_per_km")).select(
         "window_start", "window_end", "sum_value", "sum_distance", "value_per_km", "message"
     )
 
 
 def alert_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both alert rules as one job, stopped half-way and restarted from its checkpoint."""
-    run, log_path, parts = _staged(spark, data_dir, "alert-job", halves=True)
-    half = len(parts) // 2
-    jobs.append_segments(parts[:half], log_path, FILES_PER_SEGMENT)
-    jobs.await_all(spark, jobs.start_alerts(spark, log_path, run, FILES_PER_SEGMENT))
-    jobs.append_segments(parts[half:], log_path, FILES_PER_SEGMENT)
-    jobs.await_all(spark, jobs.start_alerts(spark, log_path, run, FILES_PER_SEGMENT))
-    return jobs.final_alerts(spark, run)
+    return jobs.final_alerts(spark, _streamed(spark, data_dir, "alert-job", jobs.start_alerts, parts=2))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert windows of one rule that follow each other without a gap, as one incident each."""
+    return metrics.incidents(jobs.final_alerts(spark, _streamed(spark, data_dir, "alert-incidents", jobs.start_alerts)))
+
+
+def live_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of a job that starts on a topic with history and takes in only what arrives afterwards.
+
+    Per partition, the messages before the first of ``LIVE_FROM`` are history.
+    """
+    run = jobs.StreamRun(tables.new_run_dir(spark, "live-alerts"))
+    path = f"{run.root}/log"
+    log = inputs.ride_messages(spark, data_dir)
+    live = F.col("timestamp") >= F.lit(LIVE_FROM + " UTC").cast("timestamp")
+    first = log.groupBy("partition").agg(F.coalesce(F.min(F.when(live, F.col("offset"))), F.max("offset") + 1).alias("o"))
+    arrives = from_offsets({r["partition"]: r["o"] for r in first.collect()})
+    log.filter(~arrives).write.parquet(path)
+    queries = jobs.start_alerts(jobs.topic_from(spark, path, run), run, jobs.FOLLOW)
+    try:
+        for part in jobs.log_segments(log.filter(arrives), 3):
+            part.write.mode("append").parquet(path)
+            for q in queries:
+                q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    return jobs.final_alerts(spark, run).drop("window_end", "subject")
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into bronze, stopped half-way and restarted from its checkpoint."""
-    run, log_path, parts = _staged(spark, data_dir, "bronze-stream", halves=True)
-    half = len(parts) // 2
-    bronze, ck = run.table("bronze"), run.checkpoint("bronze")
-    jobs.append_segments(parts[:half], log_path, FILES_PER_SEGMENT)
-    jobs.run_available(jobs.start_bronze_stream(spark, log_path, bronze, ck, FILES_PER_SEGMENT))
-    jobs.append_segments(parts[half:], log_path, FILES_PER_SEGMENT)
-    jobs.run_available(jobs.start_bronze_stream(spark, log_path, bronze, ck, FILES_PER_SEGMENT))
-    return spark.read.schema(BRONZE_LOG_SCHEMA).parquet(bronze)
+
+    def start(log: DataFrame, run: jobs.StreamRun) -> StreamingQuery:
+        return jobs.start_bronze_stream(log, run.table("bronze"), run.checkpoint("bronze"))
+
+    run = _streamed(spark, data_dir, "bronze-stream", start, parts=2)
+    return spark.read.schema(BRONZE_LOG_SCHEMA).parquet(run.table("bronze"))
 
 
 def event_time_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation rate per minute of ride time; rides later than the watermark are dropped."""
-    run, log_path, _ = _staged(spark, data_dir, "event-time")
-    jobs.run_available(jobs.event_time_stream(spark, log_path, run, FILES_PER_SEGMENT))
+    run = _streamed(spark, data_dir, "event-time", jobs.event_time_stream, parts=4)
     final = jobs.latest_per(jobs.read_batches(spark, run.table("event_time_updates")), ("window_start",))
     return final.select("window_start", "window_end", "total_rides", "driver_cancel", "incomplete", "cancel_percent")
 
 
 def processing_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert rows of both rules with windows on each micro-batch's wall-clock time."""
-    run, log_path, _ = _staged(spark, data_dir, "processing-time")
-    jobs.await_all(spark, jobs.processing_time_streams(spark, log_path, run, FILES_PER_SEGMENT))
-    return jobs.final_alerts(spark, run)
+    return jobs.final_alerts(spark, _streamed(spark, data_dir, "processing-time", jobs.processing_time_streams))
 
 
 def approx_distinct_customers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and approximate distinct customers per 5-minute window of the deduplicated topic."""
-    run, log_path, _ = _staged(spark, data_dir, "distinct-customers")
-    jobs.run_available(jobs.distinct_customers_stream(spark, log_path, run, FILES_PER_SEGMENT))
+    run = _streamed(spark, data_dir, "distinct-customers", jobs.distinct_customers_stream)
     final = jobs.latest_per(jobs.read_batches(spark, run.table("distinct_customers_updates")), ("window_start",))
     return final.select("window_start", "window_end", F.col("rides").cast("long"), F.col("approx_customers").cast("long"))

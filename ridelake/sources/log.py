@@ -14,9 +14,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ridelake.functions.schema import LOG_SCHEMA
+from ridelake.operators.numbering import with_start
 from ridelake.sources.tables import table_exists
 
 Source = str | Mapping[str, str]
@@ -26,9 +26,14 @@ def is_kafka(source: Source) -> bool:
     return isinstance(source, Mapping) and "kafka.bootstrap.servers" in source
 
 
-def kafka_offsets(topic: str, next_offsets: Mapping[int, int]) -> str:
-    """Kafka ``startingOffsets`` JSON for the given next offset per partition."""
-    return json.dumps({topic: {str(p): int(o) for p, o in sorted(next_offsets.items())}})
+def kafka_offsets(topic: str, next_offsets: Mapping[int, int], partitions: int = 0) -> str:
+    """Kafka ``startingOffsets`` JSON for the given next offset per partition.
+
+    Kafka wants every partition named: those of ``partitions`` without a next
+    offset start at their beginning, which it writes as -2.
+    """
+    named = dict.fromkeys(range(partitions), -2) | {int(p): int(o) for p, o in next_offsets.items()}
+    return json.dumps({topic: {str(p): o for p, o in sorted(named.items())}})
 
 
 def replay_log(
@@ -36,10 +41,12 @@ def replay_log(
     source: Source | DataFrame,
     start: str | Mapping[int, int] = "earliest",
     end: str = "latest",
+    partitions: int = 0,
 ) -> DataFrame:
     """Read the log from ``start`` to ``end`` as a bounded DataFrame.
 
-    ``start`` may be a mapping of partition to the next offset to read.
+    ``start`` may be a mapping of partition to the next offset to read; for
+    Kafka ``partitions`` then says how many the topic has by now.
     """
     if isinstance(source, DataFrame):
         log = source
@@ -47,7 +54,7 @@ def replay_log(
         reader = spark.read.format("kafka").options(**dict(source))
         if isinstance(start, Mapping):
             topic = source.get("subscribe") or source.get("assign")
-            start = kafka_offsets(topic, start)
+            start = kafka_offsets(topic, start, partitions)
         return reader.option("startingOffsets", start).option("endingOffsets", end).load()
     else:
         log = spark.read.schema(LOG_SCHEMA).parquet(source)
@@ -94,40 +101,37 @@ def publish_events(
     messages: DataFrame,
     sink: Source,
     topic: str,
-    value_col: str = "message",
-    order_cols: tuple[str, ...] = (),
+    value_col: str,
+    order_cols: tuple[str, ...],
+    time_col: str,
     partitions: int = 6,
-    time_col: str | None = None,
-) -> None:
+) -> DataFrame | None:
     """Append messages to the topic, unkeyed.
 
     Kafka assigns partitions and offsets itself.  A file log spreads messages
-    over ``partitions`` by a hash of ``order_cols`` and numbers each partition
-    on from its stored end, so offsets rise per partition as in a broker.
+    over the topic's ``partitions`` by a hash of ``order_cols`` and numbers
+    each partition on from its stored end, by time and then ``order_cols``.
+    Returned are ``order_cols`` with the partition and offset each message
+    got, or None for Kafka.
     """
     value = F.encode(F.col(value_col), "UTF-8")
     if is_kafka(sink):
         opts = {k: v for k, v in dict(sink).items() if k.startswith("kafka.")}
         messages.select(value.alias("value")).write.format("kafka").options(**opts).option("topic", topic).save()
-        return
+        return None
     spark = messages.sparkSession
     base = next_offsets_of(spark.read.schema(LOG_SCHEMA).parquet(sink)) if table_exists(spark, sink) else {}
-    order = [F.col(c) for c in order_cols] or [F.col(value_col)]
-    part = F.pmod(F.xxhash64(*order), F.lit(partitions)).cast("int")
-    with_part = messages.withColumn("partition", part)
-    pairs = []
+    placed = messages.withColumns({"partition": F.pmod(F.xxhash64(*order_cols), F.lit(partitions)).cast("int"), "_one": F.lit(1)})
+    placed = with_start(placed, "_one", F.date_trunc("hour", time_col), [time_col, *order_cols], ["partition"], "offset")
     for p, o in base.items():
-        pairs += [F.lit(int(p)), F.lit(int(o))]
-    start = F.coalesce(F.element_at(F.create_map(*pairs), F.col("partition")), F.lit(0)) if pairs else F.lit(0)
-    seq = F.row_number().over(Window.partitionBy("partition").orderBy(*order)) - 1
-    ts = F.col(time_col) if time_col else F.current_timestamp()
-    out = with_part.select(
+        placed = placed.withColumn("offset", F.col("offset") + F.when(F.col("partition") == p, o).otherwise(0))
+    placed.select(
         F.lit(None).cast("binary").alias("key"),
         value.alias("value"),
         F.lit(topic).alias("topic"),
         "partition",
-        (start + seq).cast("long").alias("offset"),
-        ts.cast("timestamp").alias("timestamp"),
+        F.col("offset").cast("long").alias("offset"),
+        F.col(time_col).cast("timestamp").alias("timestamp"),
         F.lit(0).alias("timestampType"),
-    )
-    out.write.mode("append").parquet(sink)
+    ).write.mode("append").parquet(sink)
+    return placed.select(*order_cols, "partition", "offset")

@@ -1,14 +1,14 @@
 """Streaming jobs over the ride topic.
 
-Every job reads the topic with ``tail_log``, so it runs against Kafka or a
-file log.  Sinks are exactly-once: the Parquet file sink commits through its
+Every job takes the topic as a stream from ``topic_from``, so it runs against
+Kafka or a file log.  Sinks are exactly-once: the Parquet file sink commits through its
 own log, and ``foreachBatch`` sinks overwrite one folder per batch id, so a
 batch re-run after a failure replaces its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.functions import rules
+from ridelake.functions.schema import LOG_SCHEMA
 from ridelake.operators.decode import decode_raw, decode_typed
 from ridelake.sources import tables
-from ridelake.sources.log import Source, tail_log
+from ridelake.sources.log import Source, from_offsets, is_kafka, tail_log
 from ridelake.streaming import metrics
 from ridelake.streaming.dedup import first_per_key
 
 POSITION = ("partition", "offset", "timestamp")
 
+#: Triggers: take what the topic holds and end, or follow it until stopped.
+AVAILABLE = {"availableNow": True}
+FOLLOW = {"processingTime": "0 seconds"}
+
 
 def typed_stream(log: DataFrame) -> DataFrame:
     """Streaming log rows decoded with the typed schema, position kept."""
@@ -44,33 +49,12 @@ def with_lateness(df: DataFrame, time_col: str, delay: str | None = "10 minutes"
     return df if delay is None else df.withWatermark(time_col, delay)
 
 
-def log_segments(log: DataFrame, segments: int = 8) -> list[DataFrame]:
-    """A bounded log cut into ``segments`` consecutive time ranges, in time order."""
-    probs = [i / segments for i in range(1, segments)]
+def log_segments(log: DataFrame, segments: int) -> list[DataFrame]:
+    """A bounded log cut into ``segments`` consecutive time ranges of about equal size, in time order."""
     us = F.unix_micros("timestamp").cast("double")
-    cuts = sorted(set(log.select(us.alias("us")).approxQuantile("us", probs, 0.001))) if segments > 1 else []
-    bounds = [None, *cuts, None]
-    out = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (us >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (us < F.lit(hi))
-        out.append(log.filter(cond))
-    return out
-
-
-def append_segments(parts: list[DataFrame], path: str, files_per_segment: int = 2) -> int:
-    """Append time-ordered log segments to a file log, one write after another.
-
-    Each segment becomes exactly ``files_per_segment`` files written after the
-    previous segment's, so a file stream with ``maxFilesPerTrigger`` equal to
-    the returned number reads one time range per micro-batch, in time order.
-    """
-    for part in parts:
-        part.repartition(files_per_segment).write.mode("append").parquet(path)
-    return files_per_segment
+    cuts = sorted(set(log.select(us.alias("us")).approxQuantile("us", [i / segments for i in range(1, segments)], 0.001)))
+    bounds = [float("-inf"), *cuts, float("inf")]
+    return [log.filter((us >= low) & (us < high)) for low, high in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 @dataclass
@@ -86,6 +70,24 @@ class StreamRun:
         return f"{self.root}/tables/{name}"
 
 
+def topic_from(spark: SparkSession, source: Source, run: StreamRun, start: str = "latest") -> DataFrame:
+    """The topic as a stream from 'earliest' or 'latest'.
+
+    Kafka keeps the newest position in the query's checkpoint.  For a file log
+    it is written to the run's folder when the job first starts, so a restart
+    goes on with what came since.
+    """
+    log = tail_log(spark, source, start)
+    if start != "latest" or is_kafka(source):
+        return log
+    path = run.table("start")
+    if not tables.committed(spark, path):
+        stored = spark.read.schema(LOG_SCHEMA).parquet(source)
+        stored.groupBy("partition").agg((F.max("offset") + 1).alias("next")).write.mode("overwrite").parquet(path)
+    known = {r["partition"]: r["next"] for r in spark.read.parquet(path).collect()}
+    return log.filter(from_offsets(known)) if known else log
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, re-raising its failure."""
     query.awaitTermination()
@@ -135,25 +137,20 @@ def metric_and_alert_sink(updates_path: str, alerts_path: str, rule: str) -> Cal
 
 
 def metric_stream(
-    spark: SparkSession,
-    source: Source,
-    metric: str,
-    run: StreamRun,
-    files_per_trigger: int | None = None,
-    lateness: str | None = None,
+    log: DataFrame, metric: str, run: StreamRun, lateness: str | None = None, trigger: Mapping[str, object] = AVAILABLE
 ) -> StreamingQuery:
     """Start one windowed metric over the deduplicated topic.
 
     Every window update goes to the metric's update table and every update
     above the rule's threshold to the alert table.
     """
-    deduped = first_per_key(typed_stream(tail_log(spark, source, "earliest", files_per_trigger)))
+    deduped = first_per_key(typed_stream(log))
     deduped = with_lateness(deduped, "timestamp", lateness)
     frame = metrics.cancellation_rate(deduped) if metric == "cancellation" else metrics.value_per_km(deduped)
     return (
         frame.writeStream.outputMode("update")
         .option("checkpointLocation", run.checkpoint(metric))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .foreachBatch(metric_and_alert_sink(run.table(f"{metric}_updates"), run.table("alerts"), metric))
         .start()
     )
@@ -174,44 +171,24 @@ def alert_sink(path: str, rule: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def start_alerts(
-    spark: SparkSession, source: Source, run: StreamRun, files_per_trigger: int | None = None, available_now: bool = True
-) -> list[StreamingQuery]:
+def start_alerts(log: DataFrame, run: StreamRun, trigger: Mapping[str, object] = AVAILABLE) -> list[StreamingQuery]:
     """Both alert rules as two queries of one job, writing to one alert table."""
-    queries = []
-    for rule in ("cancellation", "value_per_km"):
-        deduped = first_per_key(typed_stream(tail_log(spark, source, "earliest", files_per_trigger)))
-        frame = metrics.cancellation_rate(deduped) if rule == "cancellation" else metrics.value_per_km(deduped)
-        writer = frame.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint(f"alerts_{rule}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        sink = metric_and_alert_sink(run.table(f"{rule}_updates"), run.table("alerts"), rule)
-        queries.append(writer.foreachBatch(sink).start())
-    return queries
+    return [metric_stream(log, metric, run, trigger=trigger) for metric in ("cancellation", "value_per_km")]
 
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query has ended; when one fails, stop the others and raise."""
-    pending = list(queries)
-    while pending:
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        failed = [q for q in pending if not q.isActive and q.exception() is not None]
-        if failed:
-            for q in pending:
-                if q.isActive:
-                    q.stop()
-            raise failed[0].exception()
-        pending = [q for q in pending if q.isActive]
-
-
-def read_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
-    base = run.table("alerts")
-    done = []
-    for rule_dir in tables.list_dirs(spark, base):
-        done += [d for d in tables.list_dirs(spark, rule_dir) if tables.committed(spark, d)]
-    if not done:
-        raise FileNotFoundError(f"no committed alert batches under {base}")
-    return spark.read.option("basePath", base).parquet(*done)
+    """Wait until every query has ended; when one fails, stop the others and raise its error."""
+    try:
+        while any(q.isActive for q in queries):
+            spark.streams.awaitAnyTermination()
+            spark.streams.resetTerminated()
+        for q in queries:
+            if q.exception() is not None:
+                raise q.exception()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
 
 
 def final_alerts(spark: SparkSession, run: StreamRun, rules_: tuple[str, ...] = ("cancellation", "value_per_km")) -> DataFrame:
@@ -233,22 +210,24 @@ def final_alerts(spark: SparkSession, run: StreamRun, rules_: tuple[str, ...] =
     return out
 
 
-def start_bronze_stream(spark: SparkSession, source: Source, bronze_path: str, checkpoint: str, files_per_trigger: int | None = None) -> StreamingQuery:
+def start_bronze_stream(log: DataFrame, bronze_path: str, checkpoint: str, trigger: Mapping[str, object] = AVAILABLE) -> StreamingQuery:
     """Append every message to bronze exactly once, positions kept."""
-    rows = bronze_stream(tail_log(spark, source, "earliest", files_per_trigger))
+    rows = bronze_stream(log)
     return (
         rows.writeStream.format("parquet")
         .option("path", bronze_path)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def start_dedup_stream(spark: SparkSession, source: Source, out_path: str, checkpoint: str, files_per_trigger: int | None = None,
-                       bounded: bool = False, lateness: str = "10 minutes") -> StreamingQuery:
+def start_dedup_stream(
+    log: DataFrame, out_path: str, checkpoint: str, bounded: bool = False, lateness: str = "10 minutes",
+    trigger: Mapping[str, object] = AVAILABLE,
+) -> StreamingQuery:
     """Deduplicate the typed topic on the raw booking key into a Parquet sink."""
-    typed = typed_stream(tail_log(spark, source, "earliest", files_per_trigger))
+    typed = typed_stream(log)
     if bounded:
         typed = typed.withWatermark("timestamp", lateness)
     deduped = first_per_key(typed, bounded=bounded)
@@ -256,20 +235,21 @@ def start_dedup_stream(spark: SparkSession, source: Source, out_path: str, check
         deduped.writeStream.format("parquet")
         .option("path", out_path)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
 
-def event_time_stream(spark: SparkSession, source: Source, run: StreamRun, files_per_trigger: int | None = None,
-                      lateness: str = "10 minutes") -> StreamingQuery:
+def event_time_stream(
+    log: DataFrame, run: StreamRun, lateness: str = "10 minutes", trigger: Mapping[str, object] = AVAILABLE
+) -> StreamingQuery:
     """Cancellation rate per minute timed by the ride's own date and time.
 
     The watermark trails the largest ride time seen by ``lateness``; rides
     older than that are dropped as late, and duplicate keys are dropped while
     they are within the watermark.
     """
-    typed = typed_stream(tail_log(spark, source, "earliest", files_per_trigger))
+    typed = typed_stream(log)
     timed = typed.withColumn("ride_time", rules.ride_moment(rules.strict_date("Date"), rules.strict_time("Time")))
     timed = timed.filter(F.col("ride_time").isNotNull()).withWatermark("ride_time", lateness)
     deduped = timed.dropDuplicatesWithinWatermark(["Booking_ID"])
@@ -277,13 +257,13 @@ def event_time_stream(spark: SparkSession, source: Source, run: StreamRun, files
     return (
         frame.writeStream.outputMode("update")
         .option("checkpointLocation", run.checkpoint("event_time"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .foreachBatch(update_batches(run.table("event_time_updates")))
         .start()
     )
 
 
-def processing_time_streams(spark: SparkSession, source: Source, run: StreamRun, files_per_trigger: int | None = None) -> list[StreamingQuery]:
+def processing_time_streams(log: DataFrame, run: StreamRun, trigger: Mapping[str, object] = AVAILABLE) -> list[StreamingQuery]:
     """The alert rules timed by the wall clock of each micro-batch.
 
     Every message of a micro-batch gets that batch's processing time, so the
@@ -291,7 +271,7 @@ def processing_time_streams(spark: SparkSession, source: Source, run: StreamRun,
     """
     queries = []
     for rule in ("cancellation", "value_per_km"):
-        typed = typed_stream(tail_log(spark, source, "earliest", files_per_trigger))
+        typed = typed_stream(log)
         stamped = stamp_time(typed).withWatermark("event_time", "10 minutes").dropDuplicates(["Booking_ID"])
         frame = (
             metrics.cancellation_rate(stamped, "event_time")
@@ -301,24 +281,25 @@ def processing_time_streams(spark: SparkSession, source: Source, run: StreamRun,
         queries.append(
             frame.writeStream.outputMode("update")
             .option("checkpointLocation", run.checkpoint(f"processing_{rule}"))
-            .trigger(availableNow=True)
+            .trigger(**trigger)
             .foreachBatch(metric_and_alert_sink(run.table(f"{rule}_updates"), run.table("alerts"), rule))
             .start()
         )
     return queries
 
 
-def distinct_customers_stream(spark: SparkSession, source: Source, run: StreamRun, files_per_trigger: int | None = None,
-                              window: str = "5 minutes", rsd: float = 0.01) -> StreamingQuery:
+def distinct_customers_stream(
+    log: DataFrame, run: StreamRun, window: str = "5 minutes", rsd: float = 0.01, trigger: Mapping[str, object] = AVAILABLE
+) -> StreamingQuery:
     """Rides and approximate distinct customers per window of the deduplicated topic."""
-    deduped = first_per_key(typed_stream(tail_log(spark, source, "earliest", files_per_trigger)))
+    deduped = first_per_key(typed_stream(log))
     frame = deduped.groupBy(F.window("timestamp", window)).agg(
         F.count(F.lit(1)).alias("rides"), F.approx_count_distinct("Customer_ID", rsd).alias("approx_customers")
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rides", "approx_customers")
     return (
         frame.writeStream.outputMode("update")
         .option("checkpointLocation", run.checkpoint("distinct_customers"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .foreachBatch(update_batches(run.table("distinct_customers_updates")))
         .start()
     )
