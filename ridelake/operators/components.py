@@ -36,18 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns a and b of one ordered type; NULL ends are ignored.
     Each round hangs neighbours to ever lower nodes, so a chain shortens by
-    a constant factor per round and long ones need few rounds.  It ends when
-    a round changes nothing.
+    a constant factor per round and long ones need few rounds.
     """
     known = edges.filter("a is not null and b is not null")
     nodes = _stored(known.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     current = _stored(known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
-    state = None
+    # done when every node hangs directly, and only, on one that hangs on nothing
     while True:
-        found = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == state:
+        hung = current.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+        if hung.filter("n > 1").isEmpty() and current.join(hung.select(F.col("a").alias("b")), "b", "left_semi").isEmpty():
             break
-        state = found
         current = _stored(_hung_to_lowest(_hung_to_lowest(current, False), True))
     return nodes.join(current.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce("b", "node").alias("component")
