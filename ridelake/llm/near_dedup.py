@@ -218,12 +218,15 @@ def near_groups(docs: DataFrame) -> DataFrame:
     part = stored(connected_components(links), "near-parts")
     rest = pairs
     for end in ("a", "b"):
-        rest = rest.join(part.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part")), end, "left")
-    rest = rest.filter(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select("a", "b")
-    links = links.unionByName(stored(_confirmed(rest, sets), "near-links"))
-
-    part = nodes.select("node", "name", "low").join(connected_components(links), "node", "left")
-    part = stored(part.select("name", "low", F.coalesce("component", "node").alias("component")), "near-parts")
+        own = part.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
+        rest = rest.join(own, end, "left").withColumn(f"{end}_part", F.coalesce(f"{end}_part", end))
+    rest = stored(rest.filter("a_part != b_part").drop("meetings"), "near-rest")
+    late = _confirmed(rest, sets).join(rest, ["a", "b"]).select(F.col("a_part").alias("a"), F.col("b_part").alias("b"))
+    joined = connected_components(stored(late, "near-links")).select(F.col("node").alias("part"), F.col("component").alias("whole"))
+
+    part = nodes.select("node", "name", "low").join(part, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    part = part.join(joined, "part", "left").select("name", "low", F.coalesce("whole", "part").alias("component"))
+    part = stored(part, "near-parts")
     lowest = part.groupBy("component").agg(F.min("low").alias("component_id"))
     part = part.join(lowest, "component").select("name", "component_id")
     found = sketches.filter("n_shingles > 0").join(part, "name").select("doc_id", "mark", "n_shingles", "component_id")
