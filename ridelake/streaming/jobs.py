@@ -178,6 +178,7 @@ def start_alerts(log: DataFrame, run: StreamRun, trigger: Mapping[str, object] =
 
 def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
     """Wait until every query has ended; when one fails, stop the others and raise its error."""
+    spark.streams.resetTerminated()  # the end of an earlier job's query is not one of these
     try:
         while any(q.isActive for q in queries):
             spark.streams.awaitAnyTermination()
