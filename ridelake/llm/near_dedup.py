@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelake.llm.tables import read_documents, stored
 from ridelake.operators.components import connected_components
@@ -27,6 +28,9 @@ HALF_KEYS = 6
 KEY_HASHES = 3
 
 _CHUNK_BYTES = 4_000_000
+_SETS_AT_ONCE = 200
+#: In buckets of up to so many members, comparing all with two of them compares every pair.
+_COVERED = 3
 _SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _RANDOM = np.random.default_rng(5)
 
@@ -149,18 +153,31 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), _SETS_AT_ONCE):
+            node, part, sets = batch.slice(first, _SETS_AT_ONCE).columns
+            found = [np.frombuffer(s.as_buffer(), np.int64) for s in sets]
+            sizes = np.array([len(s) for s in found])
+            columns = [np.repeat(node.to_numpy(), sizes), np.repeat(part.to_numpy(), sizes), np.repeat(sizes, sizes), np.concatenate(found)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "part", "n", "shingle"])
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    """node, n_shingles, key and size of every bucket that holds more than one node."""
+    rows = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
+    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    return stored(rows.join(stored(sizes, "near-buckets"), "key"), "near-members")
+
+
+def _candidates(shared: DataFrame) -> DataFrame:
     """Pairs a < b of nodes that meet in a table, with the number of meetings.
 
     Within a bucket everyone is compared with two of its members: the one
     that shares most buckets overall, which is the text the others derive
-    from, and one that differs from table to table.  That keeps the pairs in
-    proportion to the rows however many copies a bucket holds.  Texts that
-    derive from each other also meet in buckets of their own.
+    from, and one that differs from table to table.  That joins most copies
+    with pairs in proportion to the rows; ``_open_pairs`` finds the others.
     """
-    rows = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    sizes = rows.groupBy("key").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = stored(rows.join(stored(sizes, "near-buckets"), "key"), "near-members")
     central = stored(shared.groupBy("node").agg(F.sum("size").alias("meetings")), "near-central")
     scored = shared.join(central, "node")
     pivots = scored.groupBy("key").agg(
@@ -177,10 +194,57 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _open_pairs(shared: DataFrame, part: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs that can still link two components meeting in a bucket, with the number of rare shingles they share.
+
+    The shingles of all sets are put in one order, rarest first.  Two sets
+    that agree enough have their first common shingle so early in both that
+    the rest can still hold what they must share, so a join on early shingles
+    misses no link.  Shingles of a single component come first of all and
+    need no rows.
+    """
+    held = shared.filter(F.col("size") > _COVERED).select("key", "node").join(part, "node")
+    mixed = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
+    left = stored(held.join(mixed.select("key"), "key").select("node", "component").distinct(), "near-open")
+    rows = left.join(sets, "node").select("node", "component", "shingles")
+    rows = stored(rows.mapInArrow(_single_shingles, "node long, part long, n long, shingle long"), "near-shingles")
+    common = rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count(F.lit(1)).alias("times"))
+    rows = rows.join(common.filter("low != high").select("shingle", "times"), "shingle")
+    of_node = Window.partitionBy("node")
+    after = F.count(F.lit(1)).over(of_node) - F.row_number().over(of_node.orderBy("times", "shingle")) + 1
+    # a set of n shingles shares LEAST_PERCENT of them at least with any partner, and more with one no larger
+    early = rows.withColumn("after", after).filter(F.col("after") * 100 >= F.col("n") * LEAST_PERCENT)
+    early = stored(early.select("shingle", "node", "part", "n", "after"), "near-early")
+    x = early.filter(F.col("after") * (100 + LEAST_PERCENT) >= F.col("n") * 2 * LEAST_PERCENT).alias("x")
+    enough = F.least("x.after", "y.after") * (100 + LEAST_PERCENT) >= (F.col("x.n") + F.col("y.n")) * LEAST_PERCENT
+    pairs = x.join(early.alias("y"), "shingle").filter((F.col("x.part") != F.col("y.part")) & (F.col("x.n") <= F.col("y.n")) & enough)
+    # sets of one size meet both ways round
+    return pairs.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
+        F.count(F.lit(1)).alias("meetings")
+    )
+
+
+def _joined(part: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``part`` (node, component) with those components made one between which one of ``pairs`` is a link."""
+    for end in ("a", "b"):
+        pairs = pairs.join(part.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part")), end)
+    pairs = stored(pairs.filter("a_part != b_part").select("a", "b", "a_part", "b_part"), "near-rest")
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_linked, "a long, b long")
+    compared = pairs.join(first, "a").join(second, "b").select("a_part", "b_part", "x", "y")
+    links = stored(compared.mapInArrow(_linked, "a_part long, b_part long").toDF("a", "b"), "near-links")
+    if links.isEmpty():
+        return part
+    whole = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    found = part.join(whole, "component", "left").select("node", F.coalesce("whole", "component").alias("component"))
+    return stored(found, "near-parts")
+
+
+def _settled(part: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """As ``_joined``, but first with the partner that each node meets most often, which settles most."""
+    either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "meetings"))
+    best = either.groupBy("a").agg(F.max_by("b", F.struct("meetings", "b")).alias("b"))
+    return _joined(_joined(part, best, sets), pairs, sets)
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -202,31 +266,21 @@ def near_groups(docs: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"),
     )
     nodes = stored(nodes, "near-nodes")
-    pairs = stored(_candidates(nodes), "near-pairs")
+    shared = _members(nodes)
+    pairs = stored(_candidates(shared), "near-pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "name", "mark")
-    wanted = stored(wanted, "near-wanted")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(shared.filter(F.col("size") > _COVERED).select("node"))
+    wanted = stored(wanted.distinct().join(nodes, "node").select("node", "name", "mark"), "near-wanted")
     # the hint keeps one plan at every size: the texts wanted grow with the corpus
     marked = texts.join(wanted.select("mark").distinct().hint("merge"), "mark", "left_semi").dropDuplicates(["mark"])
     sets = marked.select("text").mapInArrow(_named_sets, "name binary, shingles binary")
     sets = stored(sets.join(wanted.select("node", "name"), "name").select("node", "shingles"), "near-sets")
 
-    # most texts are settled by the partner they meet most often; only pairs between components are left then
-    either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "meetings"))
-    best = either.groupBy("a").agg(F.max_by("b", F.struct("meetings", "b")).alias("b"))
-    links = stored(_confirmed(best, sets), "near-links")
-    part = stored(connected_components(links), "near-parts")
-    rest = pairs
-    for end in ("a", "b"):
-        own = part.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part"))
-        rest = rest.join(own, end, "left").withColumn(f"{end}_part", F.coalesce(f"{end}_part", end))
-    rest = stored(rest.filter("a_part != b_part").drop("meetings"), "near-rest")
-    late = _confirmed(rest, sets).join(rest, ["a", "b"]).select(F.col("a_part").alias("a"), F.col("b_part").alias("b"))
-    joined = connected_components(stored(late, "near-links")).select(F.col("node").alias("part"), F.col("component").alias("whole"))
-
-    part = nodes.select("node", "name", "low").join(part, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    part = part.join(joined, "part", "left").select("name", "low", F.coalesce("whole", "part").alias("component"))
-    part = stored(part, "near-parts")
+    part = _settled(nodes.select("node", F.col("node").alias("component")), pairs, sets)
+    pairs = stored(_open_pairs(shared, part, sets), "near-pairs")
+    if not pairs.isEmpty():
+        part = _settled(part, pairs, sets)
+    part = stored(nodes.select("node", "name", "low").join(part, "node").select("name", "low", "component"), "near-parts")
     lowest = part.groupBy("component").agg(F.min("low").alias("component_id"))
     part = part.join(lowest, "component").select("name", "component_id")
     found = sketches.filter("n_shingles > 0").join(part, "name").select("doc_id", "mark", "n_shingles", "component_id")

@@ -63,6 +63,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == _near_expected(texts)
 
 
+def test_near_copies_within_a_family_of_versions(spark):
+    # versions of one text that agree to 80% with each other, each with a copy at 97%
+    words = prose(1, 200).split()
+    texts = {}
+    for i in range(400):
+        version = words[:90] + prose(1000 + i, 18).split() + words[108:]
+        texts[2 * i] = " ".join(version)
+        texts[2 * i + 1] = " ".join([*version[:2], "changed", *version[3:]])
+    rows = near_dedup.near_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {d: d - d % 2 for d in texts}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     text = prose(5, 40)
     docs = documents(spark, [(None, text), (7, text), (7, text), (None, None)])
