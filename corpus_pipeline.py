@@ -16,6 +16,9 @@ from ridelake.llm.packing import TOKENIZER, pack_documents
 from ridelake.llm.tables import read_documents, stored
 from ridelake.llm.tokens import tokenizer_file
 
+#: Documents whose word shingles agree to this percent are near-duplicates in a training corpus.
+NEAR_PERCENT = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language cannot be told."""
@@ -29,7 +32,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_PERCENT)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

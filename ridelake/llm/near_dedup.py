@@ -1,8 +1,8 @@
 """Near-duplicate documents by MinHash with tensored banding.
 
 Table keys are made by combining every key of one small collection of hashes
-with every key of another: 12 short keys from 36 hashes fill 36 tables, which
-would take 216 hashes one by one.  Documents that meet in a table are only
+with every key of another: for links at 85%, 12 short keys from 36 hashes fill
+36 tables, which would take 216 hashes one by one.  Documents that meet in a table are only
 candidates; a link is made when their full sets of word shingles agree.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,11 @@ from ridelake.llm.tables import read_documents, stored
 from ridelake.operators.components import connected_components
 
 SHINGLE_WORDS = 5
-#: Links need 100 * intersection >= LEAST_PERCENT * union.
+#: Links need 100 * intersection >= percent * union; this is the percent unless another is given.
 LEAST_PERCENT = 85
-#: Keys in each of the two collections, and hashes joined in each key.
-HALF_KEYS = 6
+#: Hashes joined in each key of the two collections, and the share of pairs at exactly the percent that may meet in no table.
 KEY_HASHES = 3
+MISSED = 0.007
 
 _CHUNK_BYTES = 4_000_000
 _SETS_AT_ONCE = 200
@@ -41,7 +42,6 @@ def _odd(n: int) -> np.ndarray:
 
 _BYTE, _BASE = _odd(256), int(_odd(1)[0])
 _PLACE = _odd(SHINGLE_WORDS)
-_HASHES = _odd(2 * HALF_KEYS * KEY_HASHES)
 _JOIN = _odd(KEY_HASHES + 1)
 
 
@@ -93,15 +93,24 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return found
 
 
-def table_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of table keys for each of the (non-empty) sets."""
+def half_keys(percent: int) -> int:
+    """Keys that each of the two collections needs for pairs at ``percent`` to meet."""
+    apart, count = 1 - (percent / 100) ** KEY_HASHES, 1
+    while 1 - (1 - apart**count) ** 2 > MISSED:
+        count += 1
+    return count
+
+
+def table_keys(sets: list[np.ndarray], half: int) -> np.ndarray:
+    """One row of table keys for each of the (non-empty) sets, from ``half`` keys in each collection."""
+    hashes = np.random.default_rng(6).integers(1, 2**63, 2 * half * KEY_HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     starts = np.cumsum([0, *map(len, sets)])[:-1]
     flat = np.concatenate(sets)
-    lowest = np.array([np.minimum.reduceat(flat * h, starts) for h in _HASHES])
-    joined = lowest.reshape(2, HALF_KEYS, KEY_HASHES, -1)
-    half = _mixed((joined * _JOIN[:KEY_HASHES, None]).sum(axis=2, dtype=np.uint64))
-    table = np.arange(HALF_KEYS**2, dtype=np.uint64).reshape(HALF_KEYS, HALF_KEYS, 1)
-    return _mixed(half[0][:, None] + half[1][None] * _JOIN[-1] + table).reshape(HALF_KEYS**2, -1).T
+    lowest = np.array([np.minimum.reduceat(flat * h, starts) for h in hashes])
+    joined = lowest.reshape(2, half, KEY_HASHES, -1)
+    keys = _mixed((joined * _JOIN[:KEY_HASHES, None]).sum(axis=2, dtype=np.uint64))
+    table = np.arange(half**2, dtype=np.uint64).reshape(half, half, 1)
+    return _mixed(keys[0][:, None] + keys[1][None] * _JOIN[-1] + table).reshape(half**2, -1).T
 
 
 def _texts(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
@@ -120,12 +129,12 @@ def _name(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in _texts(batch.column(2)):
             sets = shingle_sets(texts)
             filled = [s for s in sets if len(s)]
-            keys = iter(table_keys(filled).view(np.int64) if filled else ())
+            keys = iter(table_keys(filled, half).view(np.int64) if filled else ())
             columns = [
                 batch.column(0).slice(first, len(texts)), batch.column(1).slice(first, len(texts)),
                 pa.array(map(len, sets), pa.int64()), pa.array(map(_name, sets), pa.binary()),
@@ -142,14 +151,14 @@ def _named_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["name", "shingles"])
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for x, y in zip(batch.column(2), batch.column(3), strict=True):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             at = np.minimum(np.searchsorted(y, x), len(y) - 1)
             both = int(np.count_nonzero(y[at] == x))
-            keep.append(100 * both >= LEAST_PERCENT * (len(x) + len(y) - both))
+            keep.append(100 * both >= percent * (len(x) + len(y) - both))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -170,7 +179,7 @@ def _members(nodes: DataFrame) -> DataFrame:
     return stored(rows.join(stored(sizes, "near-buckets"), "key"), "near-members")
 
 
-def _candidates(shared: DataFrame) -> DataFrame:
+def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Pairs a < b of nodes that meet in a table, with the number of meetings.
 
     Within a bucket everyone is compared with two of its members: the one
@@ -188,13 +197,13 @@ def _candidates(shared: DataFrame) -> DataFrame:
     few, many = F.least("n_shingles", "pivot.n_shingles"), F.greatest("n_shingles", "pivot.n_shingles")
     return (
         shared.join(pivots, "key")
-        .filter((F.col("node") != F.col("pivot.node")) & (few * 100 >= many * LEAST_PERCENT))
+        .filter((F.col("node") != F.col("pivot.node")) & (few * 100 >= many * percent))
         .groupBy(F.least("node", "pivot.node").alias("a"), F.greatest("node", "pivot.node").alias("b"))
         .agg(F.count(F.lit(1)).alias("meetings"))
     )
 
 
-def _open_pairs(shared: DataFrame, part: DataFrame, sets: DataFrame) -> DataFrame:
+def _open_pairs(shared: DataFrame, part: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs that can still link two components meeting in a bucket, with the number of rare shingles they share.
 
     The shingles of all sets are put in one order, rarest first.  Two sets
@@ -212,11 +221,11 @@ def _open_pairs(shared: DataFrame, part: DataFrame, sets: DataFrame) -> DataFram
     rows = rows.join(common.filter("low != high").select("shingle", "times"), "shingle")
     of_node = Window.partitionBy("node")
     after = F.count(F.lit(1)).over(of_node) - F.row_number().over(of_node.orderBy("times", "shingle")) + 1
-    # a set of n shingles shares LEAST_PERCENT of them at least with any partner, and more with one no larger
-    early = rows.withColumn("after", after).filter(F.col("after") * 100 >= F.col("n") * LEAST_PERCENT)
+    # a set of n shingles shares ``percent`` of them at least with any partner, and more with one no larger
+    early = rows.withColumn("after", after).filter(F.col("after") * 100 >= F.col("n") * percent)
     early = stored(early.select("shingle", "node", "part", "n", "after"), "near-early")
-    x = early.filter(F.col("after") * (100 + LEAST_PERCENT) >= F.col("n") * 2 * LEAST_PERCENT).alias("x")
-    enough = F.least("x.after", "y.after") * (100 + LEAST_PERCENT) >= (F.col("x.n") + F.col("y.n")) * LEAST_PERCENT
+    x = early.filter(F.col("after") * (100 + percent) >= F.col("n") * 2 * percent).alias("x")
+    enough = F.least("x.after", "y.after") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
     pairs = x.join(early.alias("y"), "shingle").filter((F.col("x.part") != F.col("y.part")) & (F.col("x.n") <= F.col("y.n")) & enough)
     # sets of one size meet both ways round
     return pairs.groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).agg(
@@ -224,7 +233,7 @@ def _open_pairs(shared: DataFrame, part: DataFrame, sets: DataFrame) -> DataFram
     )
 
 
-def _joined(part: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _joined(part: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``part`` (node, component) with those components made one between which one of ``pairs`` is a link."""
     for end in ("a", "b"):
         pairs = pairs.join(part.select(F.col("node").alias(end), F.col("component").alias(f"{end}_part")), end)
@@ -232,7 +241,7 @@ def _joined(part: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     compared = pairs.join(first, "a").join(second, "b").select("a_part", "b_part", "x", "y")
-    links = stored(compared.mapInArrow(_linked, "a_part long, b_part long").toDF("a", "b"), "near-links")
+    links = stored(compared.mapInArrow(partial(_linked, percent=percent), "a_part long, b_part long").toDF("a", "b"), "near-links")
     if links.isEmpty():
         return part
     whole = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("whole"))
@@ -240,16 +249,17 @@ def _joined(part: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(found, "near-parts")
 
 
-def _settled(part: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _settled(part: DataFrame, pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """As ``_joined``, but first with the partner that each node meets most often, which settles most."""
     either = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "meetings"))
     best = either.groupBy("a").agg(F.max_by("b", F.struct("meetings", "b")).alias("b"))
-    return _joined(_joined(part, best, sets), pairs, sets)
+    return _joined(_joined(part, best, sets, percent), pairs, sets, percent)
 
 
-def near_groups(docs: DataFrame) -> DataFrame:
+def near_groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """Per row of ``docs``: doc_id, mark (a hash of the text), n_shingles, component_id and kept.
 
+    Texts are linked if their shingles agree to ``percent``.
     component_id is the smallest doc_id reachable over links, and the row
     that has it is kept.  A text without words is linked with nothing, a
     missing one counts as empty; its component is its own doc_id.  Equal
@@ -260,14 +270,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("mark"), F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, mark long, n_shingles long, name binary, keys array<long>"
-    sketches = stored(texts.mapInArrow(_sketch, schema).withColumn("row", F.monotonically_increasing_id()), "near-sketches")
+    sketches = stored(texts.mapInArrow(partial(_sketch, half=half_keys(percent)), schema).withColumn("row", F.monotonically_increasing_id()), "near-sketches")
     nodes = sketches.filter("n_shingles > 0").groupBy("name").agg(
         F.min("row").alias("node"), F.min("doc_id").alias("low"), F.first("mark").alias("mark"),
         F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys"),
     )
     nodes = stored(nodes, "near-nodes")
     shared = _members(nodes)
-    pairs = stored(_candidates(shared), "near-pairs")
+    pairs = stored(_candidates(shared, percent), "near-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(shared.filter(F.col("size") > _COVERED).select("node"))
     wanted = stored(wanted.distinct().join(nodes, "node").select("node", "name", "mark"), "near-wanted")
@@ -276,10 +286,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
     sets = marked.select("text").mapInArrow(_named_sets, "name binary, shingles binary")
     sets = stored(sets.join(wanted.select("node", "name"), "name").select("node", "shingles"), "near-sets")
 
-    part = _settled(nodes.select("node", F.col("node").alias("component")), pairs, sets)
-    pairs = stored(_open_pairs(shared, part, sets), "near-pairs")
+    part = _settled(nodes.select("node", F.col("node").alias("component")), pairs, sets, percent)
+    pairs = stored(_open_pairs(shared, part, sets, percent), "near-pairs")
     if not pairs.isEmpty():
-        part = _settled(part, pairs, sets)
+        part = _settled(part, pairs, sets, percent)
     part = stored(nodes.select("node", "name", "low").join(part, "node").select("name", "low", "component"), "near-parts")
     lowest = part.groupBy("component").agg(F.min("low").alias("component_id"))
     part = part.join(lowest, "component").select("name", "component_id")
@@ -293,11 +303,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_groups(read_documents(spark, folder)).select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """The documents of ``docs`` that are the first of their group; all columns stay.
 
     Rows that repeat both doc_id and text are one document and stay or go together.
     """
-    kept = near_groups(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
+    kept = near_groups(docs, percent).filter("kept").select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark")).distinct()
     same = docs["doc_id"].eqNullSafe(kept["_id"]) & (F.xxhash64(docs["text"]) == kept["_mark"])
     return docs.join(kept, same, "left_semi")

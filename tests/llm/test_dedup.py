@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+import corpus_pipeline
 from ridelake.llm import exact_dedup, line_dedup, near_dedup, repeat_removal
 from tests.llm.texts import documents, lowered, prose, words_of
 
@@ -75,6 +76,15 @@ def test_near_copies_within_a_family_of_versions(spark):
     assert {r.doc_id: r.component_id for r in rows} == {d: d - d % 2 for d in texts}
 
 
+def test_corpus_keeps_one_of_two_documents_at_82_percent(spark):
+    words = prose(1, 200).split()
+    texts = {1: " ".join(words), 2: " ".join([*words[:90], *prose(2, 15).split(), *words[105:]])}
+    docs = documents(spark, texts)
+    assert [r.doc_id for r in corpus_pipeline.near_dedup(spark, docs, "").collect()] == [1]
+    assert near_dedup.near_groups(docs).filter("kept").count() == 2
+    assert near_dedup.half_keys(80) > near_dedup.half_keys(85)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     text = prose(5, 40)
     docs = documents(spark, [(None, text), (7, text), (7, text), (None, None)])
