@@ -26,8 +26,8 @@ SHORTEST = 20
 #: One edit for so many characters, up to the most.
 CHARS_PER_EDIT = 40
 MOST_EDITS = 2
-#: A document of which more than this share repeats is a copy as a whole and keeps its lines.
-COPY_SHARE = 0.5
+#: A document is a copy if lines first seen in one other make up this share of the longer of both.
+COPY_SHARE = 0.8
 
 _BLOCK = 64
 _GROUP_ROWS = 5000
@@ -191,10 +191,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_lines, n_repeated, n_removed and ``removed``, the numbers of removed lines.
 
     Lines are of one class if they are equal or connected by links.  The first
-    of a class stays, by doc_id and then position; the others repeat it.  A
-    document that mostly repeats others keeps all its lines: it is a copy, for
-    document deduplication to judge, and would be left in shreds here.  A
-    missing text has one empty line.  NULL doc_ids come first.
+    of a class stays, by doc_id and then position; the others repeat it.  They
+    are removed, except from a copy of one other document: that loses only what
+    repeats within itself, as it is for document deduplication to judge and
+    would be left in shreds here.  A missing text has one empty line.  NULL
+    doc_ids come first.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_lines long, n_chars long, lines array<struct<line int, name binary, chars int>>"
@@ -206,10 +207,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = lines.join(classes, lines["name"] == classes["node"], "left")
     lines = lines.select("row", "line", "chars", F.coalesce("component", "name").alias("class"), F.struct("doc_id", "row", "line").alias("place"))
     first = lines.groupBy("class").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    again = lines.join(first, "class").filter("place != first")
-    again = again.groupBy("row").agg(F.sum("chars").alias("chars"), F.array_sort(F.collect_list("line")).alias("again"))
-    found = rows.join(again, "row", "left")
-    removed = F.when(F.col("chars") <= F.col("n_chars") * COPY_SHARE, F.col("again")).otherwise(F.array().cast("array<int>"))
+    again = lines.join(first, "class").filter("place != first").select("row", "line", "chars", "class", F.col("first.row").alias("origin"))
+    # dealt by row once, for all three groupings
+    again = again.repartition("row").groupBy("row", "origin", "class").agg(
+        F.sum("chars").alias("chars"), F.array_sort(F.collect_list("line")).alias("again")
+    )
+    within = F.when(F.col("origin") == F.col("row"), F.col("again")).otherwise(F.slice("again", 2, F.size("again")))
+    again = again.withColumn("within", within).groupBy("row", "origin").agg(
+        F.sum("chars").alias("chars"), *[F.flatten(F.collect_list(c)).alias(c) for c in ("again", "within")]
+    )
+    other = F.when(F.col("origin") != F.col("row"), F.struct("chars", "origin"))
+    again = again.groupBy("row").agg(
+        F.max(other).alias("most"), *[F.array_sort(F.flatten(F.collect_list(c))).alias(c) for c in ("again", "within")]
+    )
+    found = rows.drop("lines").join(again, "row", "left")
+    lengths = rows.select(F.col("row").alias("origin"), F.col("n_chars").alias("origin_chars"))
+    found = found.join(lengths, F.col("most.origin") == lengths["origin"], "left")
+    copy = F.col("most.chars") >= F.greatest("n_chars", "origin_chars") * COPY_SHARE
+    removed = F.coalesce(F.when(copy, F.col("within")).otherwise(F.col("again")), F.array().cast("array<int>"))
     return found.select(
         "doc_id", "n_lines", F.coalesce(F.size("again"), F.lit(0)).cast("long").alias("n_repeated"),
         F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"),

@@ -192,3 +192,15 @@ def test_repeated_lines_match_all_pairs(spark):
         kept = [x for i, x in enumerate((texts[r.doc_id] or "").split("\n")) if i not in r.removed]
         assert (cleaned[r.doc_id] or "") == "\n".join(kept)
         assert r.n_removed in (0, r.n_repeated)
+
+
+def test_only_copies_of_one_document_keep_repeated_lines(spark):
+    notes = [prose(i, 12) for i in range(4)]
+    own = [prose(10 + i, 12) for i in range(8)]
+    texts = {i: "\n".join([notes[i], own[i]]) for i in range(4)}
+    # mostly lines of several others, mostly its own line, and a copy that also repeats itself
+    texts |= {4: "\n".join([*notes, own[4]]), 5: "\n".join([own[5]] * 5), 6: "\n".join([notes[0], own[0], notes[0]])}
+    texts |= {7: texts[1]}
+    rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
+    removed = {r.doc_id: r.removed for r in rows}
+    assert removed == {0: [], 1: [], 2: [], 3: [], 4: [0, 1, 2, 3], 5: [1, 2, 3, 4], 6: [2], 7: []}
