@@ -114,8 +114,8 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts.append(len(lines))
             chars.append(sum(map(len, lines)))
             found.append([(i, _name(x), len(x)) for i, x in enumerate(lines) if len(x) >= SHORTEST])
-        columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(chars, pa.int64()), pa.array(found, _LINES)]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_lines", "n_chars", "lines"])
+        columns = [batch.column(0), batch.column(2), pa.array(counts, pa.int64()), pa.array(chars, pa.int64()), pa.array(found, _LINES)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "mark", "n_lines", "n_chars", "lines"])
 
 
 def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +188,7 @@ def line_links(docs: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_lines, n_repeated, n_removed and ``removed``, the numbers of removed lines.
+    """Per row of ``docs``: doc_id, mark (a hash of the text), n_lines, n_repeated, n_removed and ``removed``, the removed lines' numbers.
 
     Lines are of one class if they are equal or connected by links.  The first
     of a class stays, by doc_id and then position; the others repeat it.  They
@@ -198,8 +198,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     doc_ids come first.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_lines long, n_chars long, lines array<struct<line int, name binary, chars int>>"
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    schema = f"doc_id {kind}, mark long, n_lines long, n_chars long, lines array<struct<line int, name binary, chars int>>"
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("mark"))
     rows = stored(texts.mapInArrow(_line_batches, schema).withColumn("row", F.monotonically_increasing_id()), "line-names")
     classes = stored(connected_components(stored(line_links(docs), "line-links")), "line-classes")
 
@@ -226,21 +226,25 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copy = F.col("most.chars") >= F.greatest("n_chars", "origin_chars") * COPY_SHARE
     removed = F.coalesce(F.when(copy, F.col("within")).otherwise(F.col("again")), F.array().cast("array<int>"))
     return found.select(
-        "doc_id", "n_lines", F.coalesce(F.size("again"), F.lit(0)).cast("long").alias("n_repeated"),
+        "doc_id", "mark", "n_lines", F.coalesce(F.size("again"), F.lit(0)).cast("long").alias("n_repeated"),
         F.size(removed).cast("long").alias("n_removed"), removed.alias("removed"),
     )
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The repeated lines of all documents."""
-    return repeated_lines(read_documents(spark, folder))
+    return repeated_lines(read_documents(spark, folder)).drop("mark")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of their texts; all rows and columns stay."""
-    found = repeated_lines(docs).filter("n_removed > 0").select(F.col("doc_id").alias("_id"), F.col("removed").alias("_removed"))
-    found = found.dropDuplicates(["_id"])
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_id"]), "left")
+    """``docs`` with repeated lines taken out of their texts; all rows and columns stay.
+
+    Rows that repeat both doc_id and text are one document and keep the lines of the first.
+    """
+    found = repeated_lines(docs).groupBy(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
+    found = found.agg(F.min_by("removed", "n_removed").alias("_removed")).filter(F.size("_removed") > 0)
+    same = docs["doc_id"].eqNullSafe(found["_id"]) & (F.xxhash64(docs["text"]) == found["_mark"])
+    joined = docs.join(found, same, "left")
     kept = F.filter(F.split(docs["text"], "\n", -1), lambda x, i: ~F.array_contains(found["_removed"], i))
     text = F.when(found["_removed"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])

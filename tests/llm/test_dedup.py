@@ -204,3 +204,10 @@ def test_only_copies_of_one_document_keep_repeated_lines(spark):
     rows = line_dedup.repeated_lines(documents(spark, texts)).collect()
     removed = {r.doc_id: r.removed for r in rows}
     assert removed == {0: [], 1: [], 2: [], 3: [], 4: [0, 1, 2, 3], 5: [1, 2, 3, 4], 6: [2], 7: []}
+
+
+def test_lines_of_rows_without_id_are_removed_from_their_own_text(spark):
+    line, one, two, three = (prose(i, 12) for i in range(4))
+    docs = documents(spark, [(None, f"{one}\n{one}\n{two}"), (None, f"{three}\n{line}\n{line}"), (5, line * 2), (5, line * 2)])
+    found = sorted(r.text for r in line_dedup.without_repeated_lines(docs).collect())
+    assert found == sorted([f"{one}\n{two}", f"{three}\n{line}", line * 2, line * 2])
