@@ -20,6 +20,8 @@ from ridelake.llm.tokens import ID_BYTES, encoder, tokenizer_file
 SEQUENCE_TOKENS = 4096
 #: Bytes of text that are packed together, some hundred sequences; bounds what one task holds.
 GROUP_BYTES = 1_500_000
+#: What a row counts beside its text, so that many empty texts are spread as well.
+ROW_BYTES = 100
 #: Document length at which attention costs as much as everything else.
 EVEN_TOKENS = 8192
 END_ID = 2
@@ -87,7 +89,8 @@ def pack_documents(
     one; other columns of ``docs`` are ignored.  ``length`` is a power of two.
     """
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    groups = math.ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / group)
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
+    groups = math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / group)
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")

@@ -26,14 +26,6 @@ STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
 
 
-def _as_integers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch.column(1)
-        ends = np.cumsum([0, *(len(b.as_buffer()) // 4 for b in ids)], dtype=np.int32)
-        flat = np.frombuffer(b"".join(b.as_buffer() for b in ids), np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["doc_id", "ids"])
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Write doc_id and ids of every document to ``path`` in ascending order of doc_id.
 
@@ -41,11 +33,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ``end_id``, so a missing or empty text has that id alone.  A NULL doc_id
     comes first; rows that repeat a doc_id stay next to each other.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ids = encoded(ordered, tokenizer, end_id).mapInArrow(_as_integers, f"doc_id {kind}, ids array<int>")
     options = {"orc.bloom.filter.columns": "doc_id", "orc.row.index.stride": INDEX_ROWS, "orc.stripe.size": STRIPE_BYTES}
-    ids.write.options(**options).orc(path)
+    encoded(ordered, tokenizer, end_id, integers=True).write.options(**options).orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
