@@ -37,10 +37,20 @@ def _reject_constant(name: str) -> float:
     raise ValueError(f"non-standard JSON literal {name}")
 
 
+def _any_integer(digits: str) -> int:
+    """Only the type counts, and Python turns down numbers of many thousand digits."""
+    return 0
+
+
+def _printable(key: str) -> str:
+    """Half of a surrogate pair, which JSON may escape but UTF-8 cannot hold, becomes a question mark."""
+    return key.encode("utf-8", "replace").decode()
+
+
 def decoders() -> tuple[json.JSONDecoder, json.JSONDecoder]:
     """A lenient decoder (NaN and Infinity allowed) and a strict one."""
-    lenient = json.JSONDecoder(object_pairs_hook=_Obj)
-    strict = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject_constant)
+    lenient = json.JSONDecoder(object_pairs_hook=_Obj, parse_int=_any_integer)
+    strict = json.JSONDecoder(object_pairs_hook=_Obj, parse_int=_any_integer, parse_constant=_reject_constant)
     return lenient, strict
 
 
@@ -83,7 +93,7 @@ def shape_of(text: str | None, codecs: tuple[json.JSONDecoder, json.JSONDecoder]
         return {"kind": kind, "keys": None, "types": None, "strict_error": strict_error}
     keys: list[str] = []
     types: dict[str, str] = {}
-    for k, v in value:
+    for k, v in ((_printable(k), v) for k, v in value):
         if k not in types:
             keys.append(k)
         types[k] = value_type(v)

@@ -103,3 +103,9 @@ def silver_rows(bronze: DataFrame, key: str = KEY) -> DataFrame:
     """Bronze to silver content: clean, one row per trimmed key, date parts."""
     cleaned = clean_bronze(bronze, key)
     return add_date_parts(dedup_by_key(cleaned, [key]))
+
+
+def timed_silver_rows(bronze: DataFrame, key: str = KEY, position: Sequence[str] = ("timestamp", "partition", "offset")) -> DataFrame:
+    """As ``silver_rows``, but of each key the row that came first in the log, with its ``position``."""
+    cleaned = require_keys(bronze, [key]).select(*cleaned_columns(key), *position)
+    return add_date_parts(dedup_by_key(cleaned, [key], order_by=[F.col(c) for c in position]))

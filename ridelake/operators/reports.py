@@ -531,3 +531,33 @@ def star_query(star: Star, by: Sequence[str], measures: Mapping[str, tuple[str,
         else:
             last.append((F.coalesce(F.sum(name), F.lit(0)) if how == "count" else AGGREGATES[how](name)).alias(name))
     return rows.groupBy(*[F.col(f"_{n}").alias(n) for n in by]).agg(*last)
+
+
+def surge_zone_hours(cleaned: DataFrame) -> DataFrame:
+    """Per pickup zone and hour of day: distinct bookings, those that found no driver, and their share.
+
+    A booking counts as unserved if any of its rows there says so.
+    """
+    hour = F.substring_index("Time", ":", 1).cast("int")
+    rows = cleaned.select("Pickup_Location", hour.alias("hour"), "Booking_ID", (F.col("Booking_Status") == "No Driver Found").alias("missed"))
+    rows = rows.filter("Pickup_Location is not null and hour is not null")
+    bookings = rows.groupBy("Pickup_Location", "hour", "Booking_ID").agg(F.max(F.coalesce("missed", F.lit(False))).alias("missed"))
+    zones = bookings.groupBy("Pickup_Location", "hour").agg(F.count(F.lit(1)).alias("bookings"), F.count_if("missed").alias("no_driver"))
+    return zones.withColumn("no_driver_share", F.col("no_driver") / F.col("bookings"))
+
+
+def driver_repositioning(rides: DataFrame) -> DataFrame:
+    """How often and how soon a driver's next completed ride of the UTC day starts in each zone after the last one's drop.
+
+    ``rides`` are deduplicated messages with their log position.  A missing zone is one of its own.
+    """
+    done = rides.filter((F.col("Booking_Status") == rules.COMPLETED) & F.col("Driver_ID").isNotNull())
+    moment = F.unix_micros("timestamp")
+    done = done.select("Driver_ID", "timestamp", "partition", "offset", "Pickup_Location", "Drop_Location", moment.alias("us"))
+    day = F.floor(F.col("us") / 86_400_000_000)
+    order = Window.partitionBy("Driver_ID", day).orderBy("timestamp", "partition", "offset")
+    following = F.lead(F.struct("Pickup_Location", "us")).over(order)
+    moves = done.withColumn("next", following).filter("next is not null")
+    return moves.groupBy(F.col("Drop_Location").alias("from_zone"), F.col("next.Pickup_Location").alias("to_zone")).agg(
+        F.count(F.lit(1)).alias("moves"), (F.avg(F.col("next.us") - F.col("us")) / 3_600_000_000).alias("mean_hours")
+    )

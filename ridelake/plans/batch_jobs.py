@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from ridelake.functions.schema import RAW_SCHEMA, SILVER_SCHEMA
 from ridelake.operators.clean import KEY, clean_bronze, dedup_by_key
 from ridelake.operators.decode import decode_typed
-from ridelake.plans import inputs, layers
+from ridelake.plans import inputs, lake, layers
 from ridelake.sources import tables
 
+#: The corporate account that asked to be erased.
+ERASED_CUSTOMER = "CID9990000001"
+
 
 def bronze_replay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the whole topic into a new bronze folder and read it back."""
@@ -145,3 +148,7 @@ def silver_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_sort(F.collect_set("year")).alias("years"),
     )
 
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each layer before one large account was erased, and after all loads ran again."""
+    return lake.erased_customer(spark, inputs.ride_messages(spark, data_dir), inputs.name_labels(spark, data_dir), ERASED_CUSTOMER)

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from ridelake.sources import tables
 from ridelake.sources.log import Source, replay_log
 
 GOLD_TABLES = ("fact_rides", "dim_customer", "dim_driver", "dim_location", "dim_payment", "dim_date")
+LOG_POSITION = ("partition", "offset")
 # Natural keys of the insert-only gold tables; the other two are rebuilt.
 GOLD_KEYS = {
     "fact_rides": ["booking_id"],
@@ -31,9 +33,8 @@ GOLD_KEYS = {
 }
 
 
-def bronze_rows(log: DataFrame, keep_position: bool = False) -> DataFrame:
-    """Log rows to bronze rows: the 22 fields as text, optionally with position."""
-    keep = ("partition", "offset") if keep_position else ()
+def bronze_rows(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Log rows to bronze rows: the 22 fields as text, after the columns of the log to ``keep``."""
     return decode_raw(log, "value", keep)
 
 
@@ -54,18 +55,22 @@ def read_bronze_log(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.schema(BRONZE_LOG_SCHEMA).parquet(*done)
 
 
-def load_bronze_incremental(spark: SparkSession, source: Source | DataFrame, bronze_path: str) -> int:
+def load_bronze_incremental(
+    spark: SparkSession, source: Source | DataFrame, bronze_path: str, keep: Callable[[DataFrame], DataFrame] | None = None
+) -> int:
     """Append messages beyond the stored offsets; returns the batch number written.
 
     Each run writes its own ``batch=N`` folder and only folders whose write
     committed count as stored, so a run stopped half-way leaves nothing a
     reader or the next run would see, and the next run loads those messages
-    again.  Returns -1 when there was nothing new.
+    again.  ``keep`` may leave out rows that must not be stored.  Returns -1
+    when there was nothing new.
     """
     stored = read_bronze_log(spark, bronze_path)
     next_offsets = {r["partition"]: r["o"] + 1 for r in stored.groupBy("partition").agg(F.max("offset").alias("o")).collect()}
     log = replay_log(spark, source, start=next_offsets or "earliest")
-    rows = bronze_rows(log, keep_position=True)
+    rows = bronze_rows(log, LOG_POSITION)
+    rows = keep(rows) if keep else rows
     if rows.isEmpty():
         return -1
     existing = tables.list_dirs(spark, bronze_path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import models, quality, reports
-from ridelake.operators.clean import KEY, keep_non_negative, nan_to_null
+from ridelake.operators.clean import KEY, clean_bronze, keep_non_negative, nan_to_null
 from ridelake.operators.decode import decode_typed
 from ridelake.functions.schema import MEASURES
 from ridelake.plans import inputs, layers
@@ -193,3 +193,8 @@ def star_query(spark: SparkSession, data_dir: str) -> DataFrame:
     star = inputs.star(spark, data_dir, stored=True)
     measures = {"rides": ("count", None), "revenue": ("sum", "booking_value"), "mean_distance": ("mean", "ride_distance")}
     return reports.star_query(star, ["quarter", "pickup_location", "payment_method"], measures)
+
+
+def surge_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at what hour bookings find no driver, to place drivers before demand peaks."""
+    return reports.surge_zone_hours(clean_bronze(inputs.ride_bronze(spark, data_dir)))

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.functions import rules
 from ridelake.functions.schema import BRONZE_LOG_SCHEMA
-from ridelake.plans import inputs
+from ridelake.operators import reports
+from ridelake.operators.clean import timed_silver_rows
+from ridelake.plans import inputs, layers
 from ridelake.sources import tables
 from ridelake.sources.log import from_offsets
 from ridelake.streaming import jobs, metrics
@@ -38,7 +41,7 @@ def _streamed(
     for part in jobs.log_segments(log, parts) if parts > 1 else [log]:
         part.write.mode("append").parquet(path)
         queries = start(jobs.topic_from(spark, path, run, "earliest"), run)
-        jobs.await_all(spark, queries if isinstance(queries, list) else [queries])
+        jobs.await_all(queries if isinstance(queries, list) else [queries])
     return run
 
 
@@ -47,14 +50,14 @@ def stream_dedup_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _streamed(
         spark, data_dir, "stream-dedup", lambda log, run: jobs.start_dedup_stream(log, run.table("deduped"), run.checkpoint("dedup"))
     )
-    return spark.read.parquet(run.table("deduped"))
+    return jobs.read_batches(spark, run.table("deduped"))
 
 
 def bounded_state_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dedup whose key state expires 10 minutes of message time after the key was seen."""
 
     def start(log: DataFrame, run: jobs.StreamRun) -> StreamingQuery:
-        return jobs.start_dedup_stream(log, run.table("deduped"), run.checkpoint("dedup"), bounded=True)
+        return jobs.start_bounded_dedup_stream(log, run.table("deduped"), run.checkpoint("dedup"))
 
     return spark.read.parquet(_streamed(spark, data_dir, "bounded-dedup", start, parts=4).table("deduped"))
 
@@ -149,5 +152,30 @@ def processing_time_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_customers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides and approximate distinct customers per 5-minute window of the deduplicated topic."""
     run = _streamed(spark, data_dir, "distinct-customers", jobs.distinct_customers_stream)
-    final = jobs.latest_per(jobs.read_batches(spark, run.table("distinct_customers_updates")), ("window_start",))
-    return final.select("window_start", "window_end", F.col("rides").cast("long"), F.col("approx_customers").cast("long"))
+    return jobs.distinct_customers(spark, run)
+
+
+def stream_vs_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window's final metrics as the stream has them beside those over batch silver, and whether they drift apart.
+
+    Silver is timed by the message that each row comes from, the first one of its trimmed key.
+    """
+    run = _streamed(spark, data_dir, "reconciliation", jobs.start_alerts)
+    bronze, silver = f"{run.root}/bronze", f"{run.root}/silver"
+    tables.append_table(layers.bronze_rows(inputs.ride_messages(spark, data_dir), keep=jobs.POSITION), bronze)
+    tables.append_table(timed_silver_rows(spark.read.parquet(bronze)), silver)
+    flags = {c: rules.unsigned_number(F.col(c)) for c in metrics.METRICS["cancellation"].columns}
+    rows = spark.read.parquet(silver).withColumns(flags)
+    sides = []
+    for name, metric in metrics.METRICS.items():
+        streamed = jobs.latest_per(jobs.read_batches(spark, run.table(f"{name}_updates")), ("window_start",))
+        sides.append([
+            df.select(F.lit(name).alias("metric"), "window_start", "window_end", F.col(metric.rides).alias("rides"), F.col(metric.value).alias("value"))
+            for df in (streamed, metric.with_value(metric.sums(rows)))
+        ])
+    return metrics.drift(*[one.unionByName(other) for one, other in zip(*sides, strict=True)])
+
+
+def driver_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where drivers go between rides of the deduplicated topic, to find empty runs."""
+    return reports.driver_repositioning(stream_dedup_bookings(spark, data_dir))

@@ -36,25 +36,38 @@ def kafka_offsets(topic: str, next_offsets: Mapping[int, int], partitions: int =
     return json.dumps({topic: {str(p): o for p, o in sorted(named.items())}})
 
 
+def topic_partitions(spark: SparkSession, source: Mapping[str, str]) -> int:
+    """How many partitions the Kafka topic has by now, as its broker says."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.HashMap()
+    for name, value in source.items():
+        if name.startswith("kafka."):
+            settings[name.removeprefix("kafka.")] = value
+    bytes_reader = jvm.org.apache.kafka.common.serialization.ByteArrayDeserializer()
+    consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings, bytes_reader, bytes_reader)
+    try:
+        return consumer.partitionsFor(source["subscribe"]).size()
+    finally:
+        consumer.close()
+
+
 def replay_log(
     spark: SparkSession,
     source: Source | DataFrame,
     start: str | Mapping[int, int] = "earliest",
     end: str = "latest",
-    partitions: int = 0,
 ) -> DataFrame:
     """Read the log from ``start`` to ``end`` as a bounded DataFrame.
 
-    ``start`` may be a mapping of partition to the next offset to read; for
-    Kafka ``partitions`` then says how many the topic has by now.
+    ``start`` may be a mapping of partition to the next offset to read;
+    partitions that it lacks are read from their beginning.
     """
     if isinstance(source, DataFrame):
         log = source
     elif is_kafka(source):
         reader = spark.read.format("kafka").options(**dict(source))
         if isinstance(start, Mapping):
-            topic = source.get("subscribe") or source.get("assign")
-            start = kafka_offsets(topic, start, partitions)
+            start = kafka_offsets(source["subscribe"], start, topic_partitions(spark, source))
         return reader.option("startingOffsets", start).option("endingOffsets", end).load()
     else:
         log = spark.read.schema(LOG_SCHEMA).parquet(source)

@@ -62,6 +62,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    """The folder of one micro-batch in a table that streams write."""
+    return f"{path}/batch_id={batch_id:09d}"
+
+
+def batches_before(spark: SparkSession, path: str, batch_id: int | None = None) -> list[str]:
+    """The finished micro-batches of such a table, or those before ``batch_id``."""
+    found = [d for d in list_dirs(spark, path) if committed(spark, d)]
+    return [d for d in found if batch_id is None or int(d.rsplit("=", 1)[1]) < batch_id]
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder this session keeps intermediate tables in.
 

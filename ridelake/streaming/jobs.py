@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from ridelake.operators.decode import decode_raw, decode_typed
 from ridelake.sources import tables
 from ridelake.sources.log import Source, from_offsets, is_kafka, tail_log
 from ridelake.streaming import metrics
-from ridelake.streaming.dedup import first_per_key
+from ridelake.streaming.dedup import ORDER, store_first
 
 POSITION = ("partition", "offset", "timestamp")
 
@@ -45,8 +46,9 @@ def stamp_time(df: DataFrame, time_col: str | None = None, name: str = "event_ti
     return df.withColumn(name, t)
 
 
-def with_lateness(df: DataFrame, time_col: str, delay: str | None = "10 minutes") -> DataFrame:
-    return df if delay is None else df.withWatermark(time_col, delay)
+def with_lateness(df: DataFrame, time_col: str, delay: str = "10 minutes") -> DataFrame:
+    """Let rows come ``delay`` behind the latest time seen; older ones are dropped as late."""
+    return df.withWatermark(time_col, delay)
 
 
 def log_segments(log: DataFrame, segments: int) -> list[DataFrame]:
@@ -88,27 +90,18 @@ def topic_from(spark: SparkSession, source: Source, run: StreamRun, start: str =
     return log.filter(from_offsets(known)) if known else log
 
 
-def run_available(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to finish, re-raising its failure."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def update_batches(path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch sink writing each update batch to its own folder (idempotent)."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path}/batch_id={batch_id:09d}"
-        )
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(tables.batch_folder(path, batch_id))
 
     return sink
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All committed batch folders written by ``update_batches``."""
-    done = [d for d in tables.list_dirs(spark, path) if tables.committed(spark, d)]
+    done = tables.batches_before(spark, path)
     if not done:
         raise FileNotFoundError(f"no committed batches under {path}")
     return spark.read.parquet(*done)
@@ -136,37 +129,36 @@ def metric_and_alert_sink(updates_path: str, alerts_path: str, rule: str) -> Cal
     return sink
 
 
-def metric_stream(
-    log: DataFrame, metric: str, run: StreamRun, lateness: str | None = None, trigger: Mapping[str, object] = AVAILABLE
-) -> StreamingQuery:
+def metric_stream(log: DataFrame, metric: str, run: StreamRun, trigger: Mapping[str, object] = AVAILABLE) -> StreamingQuery:
     """Start one windowed metric over the deduplicated topic.
 
-    Every window update goes to the metric's update table and every update
+    Each micro-batch adds its new rides to the sums of the windows they fall
+    in.  Every window changed goes to the metric's update table, and those
     above the rule's threshold to the alert table.
     """
-    deduped = first_per_key(typed_stream(log))
-    deduped = with_lateness(deduped, "timestamp", lateness)
-    frame = metrics.cancellation_rate(deduped) if metric == "cancellation" else metrics.value_per_km(deduped)
+    rule = metrics.METRICS[metric]
+    updates, write = run.table(f"{metric}_updates"), metric_and_alert_sink(run.table(f"{metric}_updates"), run.table("alerts"), metric)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = rule.sums(store_first(batch, batch_id, run.table(f"{metric}_first")))
+        earlier = tables.batches_before(batch.sparkSession, updates, batch_id)
+        if earlier:
+            before = latest_per(batch.sparkSession.read.parquet(*earlier).drop(rule.value), ("window_start",))
+            before = before.join(changed.select("window_start"), "window_start", "left_semi")
+            changed = metrics.added_up(changed.unionByName(before))
+        write(rule.with_value(changed), batch_id)
+
     return (
-        frame.writeStream.outputMode("update")
-        .option("checkpointLocation", run.checkpoint(metric))
-        .trigger(**trigger)
-        .foreachBatch(metric_and_alert_sink(run.table(f"{metric}_updates"), run.table("alerts"), metric))
-        .start()
-    )
+        typed_stream(log).select("Booking_ID", *ORDER, *rule.columns)
+        .writeStream.option("checkpointLocation", run.checkpoint(metric)).trigger(**trigger).foreachBatch(sink).start()
+    )
 
 
 def alert_sink(path: str, rule: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: the batch's alerts for one rule, written once per batch id."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if rule == "cancellation":
-            rows = metrics.alert_rows(metrics.cancellation_alerts(batch), rule, "cancel_percent")
-        else:
-            rows = metrics.alert_rows(metrics.value_alerts(batch), rule, "value_per_km")
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{path}/rule={rule}/batch_id={batch_id:09d}"
-        )
+        update_batches(f"{path}/rule={rule}")(metrics.alerts_of(rule, batch), batch_id)
 
     return sink
 
@@ -176,16 +168,17 @@ def start_alerts(log: DataFrame, run: StreamRun, trigger: Mapping[str, object] =
     return [metric_stream(log, metric, run, trigger=trigger) for metric in ("cancellation", "value_per_km")]
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def await_all(queries: list[StreamingQuery]) -> None:
     """Wait until every query has ended; when one fails, stop the others and raise its error."""
-    spark.streams.resetTerminated()  # the end of an earlier job's query is not one of these
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+        while True:
+            for q in queries:
+                if q.exception() is not None:
+                    raise q.exception()
+            active = [q for q in queries if q.isActive]
+            if not active:
+                return
+            active[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
@@ -198,17 +191,8 @@ def final_alerts(spark: SparkSession, run: StreamRun, rules_: tuple[str, ...] =
     A window that crossed its threshold early but ended below it is left out,
     so the result matches the alerts over the windows' final values.
     """
-    parts = []
-    for rule in rules_:
-        last = latest_per(read_batches(spark, run.table(f"{rule}_updates")), ("window_start",))
-        if rule == "cancellation":
-            parts.append(metrics.alert_rows(metrics.cancellation_alerts(last), rule, "cancel_percent"))
-        else:
-            parts.append(metrics.alert_rows(metrics.value_alerts(last), rule, "value_per_km"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    last = [(rule, latest_per(read_batches(spark, run.table(f"{rule}_updates")), ("window_start",))) for rule in rules_]
+    return reduce(DataFrame.unionByName, [metrics.alerts_of(rule, values) for rule, values in last])
 
 
 def start_bronze_stream(log: DataFrame, bronze_path: str, checkpoint: str, trigger: Mapping[str, object] = AVAILABLE) -> StreamingQuery:
@@ -223,15 +207,20 @@ def start_bronze_stream(log: DataFrame, bronze_path: str, checkpoint: str, trigg
     )
 
 
-def start_dedup_stream(
-    log: DataFrame, out_path: str, checkpoint: str, bounded: bool = False, lateness: str = "10 minutes",
-    trigger: Mapping[str, object] = AVAILABLE,
+def start_dedup_stream(log: DataFrame, out_path: str, checkpoint: str, trigger: Mapping[str, object] = AVAILABLE) -> StreamingQuery:
+    """Keep the first message of each raw booking key for good, in a folder per micro-batch."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store_first(batch, batch_id, out_path)
+
+    return typed_stream(log).writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(sink).start()
+
+
+def start_bounded_dedup_stream(
+    log: DataFrame, out_path: str, checkpoint: str, lateness: str = "10 minutes", trigger: Mapping[str, object] = AVAILABLE
 ) -> StreamingQuery:
-    """Deduplicate the typed topic on the raw booking key into a Parquet sink."""
-    typed = typed_stream(log)
-    if bounded:
-        typed = typed.withWatermark("timestamp", lateness)
-    deduped = first_per_key(typed, bounded=bounded)
+    """Keep one message of each raw booking key until the watermark has passed it; then the key is admitted again."""
+    deduped = with_lateness(typed_stream(log), "timestamp", lateness).dropDuplicatesWithinWatermark(["Booking_ID"])
     return (
         deduped.writeStream.format("parquet")
         .option("path", out_path)
@@ -252,7 +241,7 @@ def event_time_stream(
     """
     typed = typed_stream(log)
     timed = typed.withColumn("ride_time", rules.ride_moment(rules.strict_date("Date"), rules.strict_time("Time")))
-    timed = timed.filter(F.col("ride_time").isNotNull()).withWatermark("ride_time", lateness)
+    timed = with_lateness(timed.filter(F.col("ride_time").isNotNull()), "ride_time", lateness)
     deduped = timed.dropDuplicatesWithinWatermark(["Booking_ID"])
     frame = metrics.cancellation_rate(deduped, "ride_time")
     return (
@@ -273,7 +262,7 @@ def processing_time_streams(log: DataFrame, run: StreamRun, trigger: Mapping[str
     queries = []
     for rule in ("cancellation", "value_per_km"):
         typed = typed_stream(log)
-        stamped = stamp_time(typed).withWatermark("event_time", "10 minutes").dropDuplicates(["Booking_ID"])
+        stamped = with_lateness(stamp_time(typed), "event_time").dropDuplicates(["Booking_ID"])
         frame = (
             metrics.cancellation_rate(stamped, "event_time")
             if rule == "cancellation"
@@ -290,17 +279,28 @@ def processing_time_streams(log: DataFrame, run: StreamRun, trigger: Mapping[str
 
 
 def distinct_customers_stream(
-    log: DataFrame, run: StreamRun, window: str = "5 minutes", rsd: float = 0.01, trigger: Mapping[str, object] = AVAILABLE
+    log: DataFrame, run: StreamRun, window: str = "5 minutes", log_size: int = 14, trigger: Mapping[str, object] = AVAILABLE
 ) -> StreamingQuery:
-    """Rides and approximate distinct customers per window of the deduplicated topic."""
-    deduped = first_per_key(typed_stream(log))
-    frame = deduped.groupBy(F.window("timestamp", window)).agg(
-        F.count(F.lit(1)).alias("rides"), F.approx_count_distinct("Customer_ID", rsd).alias("approx_customers")
-    ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rides", "approx_customers")
-    return (
-        frame.writeStream.outputMode("update")
-        .option("checkpointLocation", run.checkpoint("distinct_customers"))
-        .trigger(**trigger)
-        .foreachBatch(update_batches(run.table("distinct_customers_updates")))
-        .start()
+    """Rides and a sketch of the customers per window of the deduplicated topic; ``distinct_customers`` adds them up.
+
+    A sketch of 2**14 registers is off by less than 1% in two of three windows.
+    """
+    updates = update_batches(run.table("distinct_customers_updates"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        first = store_first(batch, batch_id, run.table("distinct_customers_first"))
+        found = first.groupBy(F.window("timestamp", window)).agg(
+            F.count(F.lit(1)).alias("rides"), F.hll_sketch_agg("Customer_ID", log_size).alias("customers")
+        )
+        updates(found.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "rides", "customers"), batch_id)
+
+    rows = typed_stream(log).select("Booking_ID", *ORDER, "Customer_ID")
+    return rows.writeStream.option("checkpointLocation", run.checkpoint("distinct_customers")).trigger(**trigger).foreachBatch(sink).start()
+
+
+def distinct_customers(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Rides and approximate distinct customers of every window so far."""
+    updates = read_batches(spark, run.table("distinct_customers_updates"))
+    return updates.groupBy("window_start", "window_end").agg(
+        F.sum("rides").alias("rides"), F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers")
     )

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import duckdb
 import pandas as pd
+from pyspark.sql import functions as F
+
+from ridelake.functions.schema import LOG_SCHEMA
 
 RIDE_TABLES = ("ride_bronze", "ride_messages", "ingest_requests", "name_labels")
 
@@ -60,3 +64,15 @@ def assert_same(left: list[tuple], right: list[tuple]) -> None:
                 assert math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-6), (a, b)
             else:
                 assert x == y, (a, b)
+
+
+def ride_log(spark, rows):
+    """Rows of (partition, offset, second, ride)."""
+    start = 1_709_600_000
+    values = [(p, o, start + s, json.dumps(r)) for p, o, s, r in rows]
+    log = spark.createDataFrame(values, "partition int, offset long, s long, v string")
+    named = log.select(
+        F.lit(None).cast("binary").alias("key"), F.encode("v", "UTF-8").alias("value"), F.lit("t").alias("topic"),
+        "partition", "offset", F.timestamp_seconds("s").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    return spark.createDataFrame(named.rdd, LOG_SCHEMA)

@@ -2,11 +2,12 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA
 from ridelake.operators import ingest, quality
-from ridelake.operators.clean import silver_rows
+from ridelake.operators.clean import keep_non_negative, nan_to_null, silver_rows
 from ridelake.plans import batch_jobs, inputs, layers
 from ridelake.sources import tables
 
@@ -55,8 +56,8 @@ def test_incremental_bronze_survives_a_stopped_run(spark, sf001):
     # The first run saw a shorter log: every partition up to offset 99.
     layers.load_bronze_incremental(spark, log.filter(F.col("offset") < 100), path)
     # A stopped run: its folder holds files but no commit marker.
-    layers.bronze_rows(log, keep_position=True).limit(50).write.parquet(f"{path}/batch=000001/_temporary_stopped")
-    layers.bronze_rows(log, keep_position=True).limit(50).write.parquet(f"{path}/batch=000002")
+    layers.bronze_rows(log, layers.LOG_POSITION).limit(50).write.parquet(f"{path}/batch=000001/_temporary_stopped")
+    layers.bronze_rows(log, layers.LOG_POSITION).limit(50).write.parquet(f"{path}/batch=000002")
     spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
         spark._jsparkSession.sessionState().newHadoopConf()
     ).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=000002/_SUCCESS"), False)
@@ -95,11 +96,12 @@ def test_ingest_accepts_strict_json_only(spark):
     bodies = [
         ("r1", '{"Booking_ID": "B1"}'), ("r2", None), ("r3", "[]"), ("r4", "null"), ("r5", '"text"'),
         ("r6", '{"Avg_VTAT": NaN}'), ("r7", '{"a": 1'), ("r8", "   "), ("r9", '{"a": 1} trailing'), ("r10", "12.5"),
+        ("r11", '{"\\ud800": 1}'), ("r12", "9" * 5000),
     ]
     df = spark.createDataFrame(bodies, "request_id string, body string").withColumn("received_at", F.current_timestamp())
     checked = {r["request_id"]: r for r in ingest.check_bodies(df).collect()}
     accepted = {k for k, r in checked.items() if r["accepted"]}
-    assert accepted == {"r1", "r2", "r3", "r4", "r5", "r10"}
+    assert accepted == {"r1", "r2", "r3", "r4", "r5", "r10", "r11", "r12"}
     assert checked["r2"]["message"] == "{}"
     kinds = {k: r["kind"] for k, r in checked.items() if not r["accepted"]}
     assert kinds == {"r6": "nan", "r7": "syntax", "r8": "empty", "r9": "syntax"}
@@ -132,3 +134,30 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
 def test_work_root_is_taken_from_session(spark):
     assert tables.work_root(spark).startswith(spark.sparkContext.getCheckpointDir().rstrip("/"))
     assert tempfile.gettempdir()
+
+
+def test_batch_run_stops_at_the_failed_layer(spark, sf001, monkeypatch):
+    def fail(*args):
+        raise RuntimeError("made to fail")
+
+    root = fresh(spark, "t-run")
+    monkeypatch.setattr(layers, "load_silver", fail)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        layers.run_batch(spark, inputs.ride_messages(spark, sf001), inputs.name_labels(spark, sf001), root)
+    assert tables.table_exists(spark, f"{root}/bronze") and not tables.table_exists(spark, f"{root}/gold")
+
+
+def test_batch_run_ends_in_sql_views(spark, sf001):
+    root = fresh(spark, "t-run")
+    run = layers.run_batch(spark, inputs.ride_messages(spark, sf001), inputs.name_labels(spark, sf001), root)
+    assert run.finished == ("bronze", "silver", "gold")
+    layers.register_star(spark, run.gold)
+    keys = "select count(distinct trim(Booking_ID)) from json_keys"
+    layers.bronze_rows(inputs.ride_messages(spark, sf001)).createOrReplaceTempView("json_keys")
+    assert spark.sql("select count(*) from fact_rides").first()[0] == spark.sql(keys).first()[0]
+
+
+def test_measures_that_are_no_numbers(spark):
+    df = spark.createDataFrame([(1, float("nan"), 2.0), (2, -1.0, 1.0), (3, None, 0.0)], "i int, a double, b double")
+    assert [r.a for r in nan_to_null(df, ["a"]).orderBy("i").collect()] == [None, -1.0, None]
+    assert {r.i for r in keep_non_negative(df, ["a", "b"]).collect()} == {1, 3}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.decode import decode_typed
 from ridelake.plans import batch_jobs, inputs, stream_jobs
 from ridelake.streaming import metrics
-from ridelake.streaming.dedup import first_per_key_batch
+from ridelake.streaming.dedup import first_per_key
 from tests.frames import assert_same, spark_rows
 
 
@@ -19,7 +19,7 @@ def sf0001(data_root):
 
 def batch_dedup(spark, data_dir):
     typed = decode_typed(inputs.ride_messages(spark, data_dir), "value", keep=("partition", "offset", "timestamp"))
-    return first_per_key_batch(typed)
+    return first_per_key(typed)
 
 
 def test_stream_dedup_equals_batch_pick(spark, sf0001):

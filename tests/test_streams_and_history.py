@@ -1,18 +1,20 @@
 """Strict messages, live streams, history, star queries and graph components on small inputs."""
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.functions.schema import LOG_SCHEMA
 from ridelake.operators import reports
 from ridelake.operators.components import connected_components
 from ridelake.operators.decode import decode_raw, decode_typed
 from ridelake.operators.numbering import with_start
 from ridelake.operators.star import Star, dim_date
-from ridelake.sources.log import kafka_offsets
+from ridelake.sources import log
 from ridelake.streaming import jobs, metrics
+from ridelake.streaming.dedup import store_first
+from tests.frames import ride_log
 
 
 def test_only_one_whole_object_is_a_ride(spark):
@@ -32,22 +34,10 @@ def test_only_one_whole_object_is_a_ride(spark):
     assert plan.count("from_json") == 1
 
 
-def _log(spark, rows):
-    """Rows of (partition, offset, second, ride)."""
-    start = 1_709_600_000
-    values = [(p, o, start + s, json.dumps(r)) for p, o, s, r in rows]
-    log = spark.createDataFrame(values, "partition int, offset long, s long, v string")
-    named = log.select(
-        F.lit(None).cast("binary").alias("key"), F.encode("v", "UTF-8").alias("value"), F.lit("t").alias("topic"),
-        "partition", "offset", F.timestamp_seconds("s").alias("timestamp"), F.lit(0).alias("timestampType"),
-    )
-    return spark.createDataFrame(named.rdd, LOG_SCHEMA)
-
-
 def test_status_history_ignores_resends(spark):
     done, gone = {"Booking_ID": "B ", "Booking_Status": "Completed"}, {"Booking_ID": "B", "Booking_Status": None}
     rows = [(0, 0, 0, done), (1, 0, 5, done), (0, 1, 9, gone), (0, 2, 12, {**done, "Time": "x"}), (1, 1, 13, {"Time": "x"})]
-    found = reports.booking_status_history(_log(spark, rows)).orderBy("version").collect()
+    found = reports.booking_status_history(ride_log(spark, rows)).orderBy("version").collect()
     assert [(r.version, r.Booking_Status, r.messages) for r in found] == [(1, "Completed", 1), (2, None, 1), (3, "Completed", 1)]
     assert [r.valid_to for r in found] == [found[1].valid_from, found[2].valid_from, None]
 
@@ -66,22 +56,84 @@ def test_a_failing_query_stops_the_other(spark, tmp_path):
     healthy = ticks.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start()
     failing = ticks.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "b")).start()
     with pytest.raises(Exception, match="made to fail"):
-        jobs.await_all(spark, [healthy, failing])
+        jobs.await_all([healthy, failing])
     assert not healthy.isActive and not failing.isActive
 
 
+def test_a_query_that_failed_before_the_wait_stops_the_other(spark, tmp_path):
+    def fail(batch, batch_id):
+        raise RuntimeError("made to fail")
+
+    ticks = spark.readStream.format("rate").load()
+    failing = ticks.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "b")).start()
+    while failing.isActive:
+        time.sleep(0.1)
+    healthy = ticks.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start()
+    with pytest.raises(Exception, match="made to fail"):
+        jobs.await_all([failing, healthy])
+    assert not healthy.isActive
+
+
+def test_later_batches_keep_only_new_keys(spark, tmp_path):
+    def batch(rows):
+        df = spark.createDataFrame([(k, p, o, s) for o, (k, p, s) in enumerate(rows)], "Booking_ID string, partition int, offset long, s long")
+        return df.withColumn("timestamp", F.timestamp_seconds("s")).drop("s")
+
+    path = str(tmp_path / "first")
+    rows = [("a", 0, 5), ("a", 1, 4), (None, 0, 9), (None, 2, 8), ("", 0, 1)]
+    for _ in range(2):  # a batch that runs again gives the same
+        found = {(r.Booking_ID, r.offset) for r in store_first(batch(rows), 0, path).collect()}
+        assert found == {("a", 1), (None, 3), ("", 4)}
+    assert [r.Booking_ID for r in store_first(batch([("a", 0, 0), ("b", 0, 3), (None, 0, 0)]), 1, path).collect()] == ["b"]
+    plan = store_first(batch([(None, 0, 0)] * 3), 2, path)
+    assert plan.count() == 0
+
+
+def test_drift_shows_every_kind_of_difference(spark):
+    nan = float("nan")
+    stream = [("m", 1, 2, 3, 1.0), ("m", 2, 3, 3, 1.0), ("m", 3, 4, 1, None), ("m", 4, 5, 1, nan), ("m", 5, 6, 1, nan), ("m", 7, 8, 2, 1.0)]
+    batch = [("m", 1, 2, 3, 1.0 + 1e-9), ("m", 2, 3, 3, 1.1), ("m", 3, 4, 1, None), ("m", 4, 5, 1, nan), ("m", 5, 6, 1, 2.0), ("m", 6, 7, 1, 0.0), ("m", 7, 8, 1, 1.0)]
+    schema = "metric string, window_start int, window_end int, rides long, value double"
+    found = metrics.drift(spark.createDataFrame(stream, schema), spark.createDataFrame(batch, schema))
+    assert {r.window_start for r in found.filter("drift").collect()} == {2, 5, 6, 7} and found.count() == 7
+
+
+def test_moves_stay_within_a_driver_and_day(spark):
+    rows = [("D", 0, "A", "B"), ("D", 3600, "C", "D"), ("D", 7200, None, "E"), ("D", 90_000, "F", "G"), ("X", 10, "A", "B"), (None, 5, "A", "B")]
+    rides = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "Driver_ID string, s long, Pickup_Location string, Drop_Location string, offset int")
+    rides = rides.withColumns({"timestamp": F.timestamp_seconds("s"), "partition": F.lit(0), "Booking_Status": F.lit("Completed")})
+    assert sorted(map(tuple, reports.driver_repositioning(rides).collect()), key=str) == [("B", "C", 1, 1.0), ("D", None, 1, 1.0)]
+
+
+def test_zones_without_drivers(spark):
+    rows = [("Z", "08:10:00", "a", "No Driver Found"), ("Z", "08:50:00", "a", "Completed"), ("Z", "08:00:00", "b", None), ("Z", None, "c", "x"), (None, "09:00:00", "d", "x")]
+    found = reports.surge_zone_hours(spark.createDataFrame(rows, "Pickup_Location string, Time string, Booking_ID string, Booking_Status string"))
+    assert [tuple(r) for r in found.collect()] == [("Z", 8, 2, 1, 0.5)]
+
+
 def test_a_stream_from_latest_takes_only_what_comes_later(spark, tmp_path):
     path, run = str(tmp_path / "log"), jobs.StreamRun(str(tmp_path / "run"))
     for last in range(3):  # the first is history; the job starts after it and again after the last
-        _log(spark, [(0, last, last, {"Booking_ID": f"B{last}"}), (last, 5, 0, {})]).write.mode("append").parquet(path)
-        log = jobs.topic_from(spark, path, run)
-        jobs.await_all(spark, [jobs.start_bronze_stream(log, run.table("bronze"), run.checkpoint("bronze"))])
+        ride_log(spark, [(0, last, last, {"Booking_ID": f"B{last}"}), (last, 5, 0, {})]).write.mode("append").parquet(path)
+        topic = jobs.topic_from(spark, path, run)
+        jobs.await_all([jobs.start_bronze_stream(topic, run.table("bronze"), run.checkpoint("bronze"))])
     rows = spark.read.parquet(run.table("bronze")).select("partition", "offset").collect()
     assert sorted(map(tuple, rows)) == [(1, 5), (2, 5)]
 
 
-def test_kafka_offsets_name_every_partition():
-    assert json.loads(kafka_offsets("t", {1: 7}, 3)) == {"t": {"0": -2, "1": 7, "2": -2}}
+def test_kafka_replay_names_partitions_that_came_later(monkeypatch):
+    class Reader:
+        """Records its options in place of a broker."""
+
+        seen = {}
+
+        def __getattr__(self, name):
+            return lambda *args, **options: self.seen.update(options or dict([args]) if len(args) == 2 or options else {}) or self
+
+    monkeypatch.setattr(log, "topic_partitions", lambda spark, source: 3)
+    spark = type("Session", (), {"read": Reader()})
+    log.replay_log(spark, {"kafka.bootstrap.servers": "broker", "subscribe": "t"}, start={1: 7})
+    assert json.loads(Reader.seen["startingOffsets"]) == {"t": {"0": -2, "1": 7, "2": -2}}
 
 
 def test_components_of_a_long_chain(spark):
