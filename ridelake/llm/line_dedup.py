@@ -14,8 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from xxhash import xxh3_64_intdigest
 
 from ridelake.llm.tables import read_documents, stored
@@ -26,12 +28,14 @@ SHORTEST = 20
 #: One edit for so many characters, up to the most.
 CHARS_PER_EDIT = 40
 MOST_EDITS = 2
-#: A document is a copy if lines first seen in one other make up this share of the longer of both.
-COPY_SHARE = 0.8
+#: A document is a copy if lines first seen in one other make up this share of the longer of both.  Then at least
+#: 0.9 / (2 - 0.9), or 82%, of the text of both is common, which near-duplicate detection at 80% finds.
+COPY_SHARE = 0.9
 
 _BLOCK = 64
 _GROUP_ROWS = 5000
 _SLICE_ROWS = 500
+_SLICE_BYTES = 2_000_000
 
 
 def allowed_edits(length: int) -> int:
@@ -96,18 +100,21 @@ def _name(line: str) -> bytes:
     return hashlib.blake2b(line.encode(), digest_size=16).digest()
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Some hundred documents at a time, whose lines and keys then fit in little memory."""
+def _slices(batches: Iterator[pa.RecordBatch], text: int = 0) -> Iterator[pa.RecordBatch]:
+    """Some hundred documents or a few megabytes at a time, whose lines and keys then fit in little memory."""
     for batch in batches:
-        for first in range(0, len(batch), _SLICE_ROWS):
-            yield batch.slice(first, _SLICE_ROWS)
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy()
+        part = np.maximum.accumulate(np.cumsum(sizes) // _SLICE_BYTES + np.arange(len(batch)) // _SLICE_ROWS)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            yield batch.slice(first, last - first)
 
 
 _LINES = pa.list_(pa.struct([("line", pa.int32()), ("name", pa.binary()), ("chars", pa.int32())]))
 
 
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
+    for batch in _slices(batches, 1):
         counts, chars, found = [], [], []
         for value in batch.column(1):
             lines = (value.as_py() or "").split("\n")
@@ -168,12 +175,13 @@ def _compared(table: pa.Table) -> pa.Table:
 def line_links(docs: DataFrame) -> DataFrame:
     """Pairs of names of different lines within the allowed edits, enough to connect all that are."""
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    keyed = texts.mapInArrow(_key_batches, "key long, mark long")
-    shared = keyed.groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high")).filter("low != high")
-    shared = stored(shared.select("key"), "line-keys")
-    # the hints keep one plan at every size: what is looked up grows with the corpus
-    members = stored(keyed.join(shared.hint("merge"), "key").distinct(), "line-members")
+    # keys are dear to make, so they are made once; a key's different lines are few even if one of them is everywhere
+    keyed = texts.mapInArrow(_key_batches, "key long, mark long").distinct()
+    of_key = Window.partitionBy("key")
+    shared = keyed.select("*", F.min("mark").over(of_key).alias("low"), F.max("mark").over(of_key).alias("high")).filter("low != high")
+    members = stored(shared.select("key", "mark"), "line-members")
 
+    # the hints keep one plan at every size: what is looked up grows with the corpus
     wanted = stored(members.select("mark").distinct(), "line-wanted")
     lines = texts.mapInArrow(_text_batches, "mark long, name binary, line string").join(wanted.hint("merge"), "mark", "left_semi")
     lines = stored(lines.dropDuplicates(["name"]), "line-texts")
