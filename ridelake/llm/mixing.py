@@ -3,7 +3,8 @@
 The documents of each source are shuffled and laid end to end in blocks of
 equal size.  A golden-ratio sequence over the sources' cumulative weights
 gives every slot of the mix a source, so that any stretch of the mix is close
-to the target weights, and the n-th slot of a source takes its n-th block.
+to the target weights.  A source has as many blocks as it got slots, and its
+n-th slot takes its n-th block.
 """
 
 from __future__ import annotations
@@ -83,30 +84,36 @@ def _n_words(text: str = "text") -> Column:
 def mixed_blocks(sizes: DataFrame, block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """The mix of rows (row, doc_id, source, size), and the sources' targets.
 
-    The mix has one row for each part of a document in a block: row, first
-    (word), words and slot.  The slot orders the mix.  The last block of a
-    source ends at its target, to the word; blocks for which the schedule has
-    no slot follow at the end.
+    The mix has one row for each part of a document in a block: row, time (0,
+    or 1 for a repeat), first (word), words and slot.  The slot orders the
+    mix.  There is a slot for about every ``block`` words, and a source's
+    blocks share its target evenly.  A source too small for a slot follows at
+    the end as one block.
     """
-    spark = sizes.sparkSession
     targets = stored(source_targets(sizes), "mix-targets")
-    total = targets.agg(F.sum("target")).first()[0] or 0
-    slots = int(total // block) + 1
+    slots = int((targets.agg(F.sum("target")).first()[0] or 0) // block) + 1
+    order = stored(schedule(sizes.sparkSession, targets, slots), "mix-slots")
+    turns = order.groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("turns"))
+    whole = F.round("target").cast("long")
+    width = F.greatest(F.ceil(whole / F.coalesce("turns", F.lit(1))), F.lit(1))
+    blocks = targets.join(turns, targets["source"].eqNullSafe(turns["_source"]), "left").select(
+        F.col("source").alias("_source"), "source_size", whole.alias("whole"), width.alias("width")
+    )
     mark = F.xxhash64("doc_id")
     placed = with_start(sizes.filter("size > 0"), "size", F.shiftright(mark, 52), [mark, "doc_id", "row"], ["source"])
-    joined = placed.join(targets, placed["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    joined = placed.join(blocks, placed["source"].eqNullSafe(blocks["_source"]))
     again = joined.select("*", F.explode(F.sequence(F.lit(0), F.lit(MOST_TIMES - 1))).alias("time"))
     begin = F.col("time") * F.col("source_size") + F.col("start")
-    parts = again.select("row", "source", begin.alias("begin"), F.least(begin + F.col("size"), F.round("target").cast("long")).alias("end"))
-    turns = F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block))
+    parts = again.select("row", "source", "time", "width", begin.alias("begin"), F.least(begin + F.col("size"), "whole").alias("end"))
+    turns = F.sequence(F.floor(F.col("begin") / F.col("width")), F.floor((F.col("end") - 1) / F.col("width")))
     parts = parts.filter("begin < end").select("*", F.explode(turns).alias("turn"))
-    low = F.greatest(F.col("begin"), F.col("turn") * block)
-    high = F.least(F.col("end"), (F.col("turn") + 1) * block)
-    parts = parts.select("row", "source", "turn", (low - F.col("begin")).alias("first"), (high - low).alias("words"))
-    order = schedule(spark, targets, slots)
-    same = parts["source"].eqNullSafe(order["source"]) & (parts["turn"] == order["turn"])
-    slot = F.coalesce(order["slot"], F.lit(slots) + parts["turn"])
-    return parts.join(order, same, "left").select("row", "first", "words", slot.alias("slot")), targets
+    low = F.greatest(F.col("begin"), F.col("turn") * F.col("width"))
+    high = F.least(F.col("end"), (F.col("turn") + 1) * F.col("width"))
+    parts = parts.select("row", "source", "time", "turn", (low - F.col("begin")).alias("first"), (high - low).alias("words"))
+    order = order.select("slot", F.col("source").alias("_of"), F.col("turn").alias("_turn"))
+    same = F.col("source").eqNullSafe(F.col("_of")) & (F.col("turn") == F.col("_turn"))
+    slot = F.coalesce("slot", F.lit(slots) + F.col("turn"))
+    return parts.join(order, same, "left").select("row", "time", "first", "words", slot.alias("slot")), targets
 
 
 def _measured(docs: DataFrame, *columns: Column) -> DataFrame:
@@ -114,7 +121,7 @@ def _measured(docs: DataFrame, *columns: Column) -> DataFrame:
 
 
 def document_shares(docs: DataFrame) -> DataFrame:
-    """Per document: its size in words, its source's size and target, and the words the mix takes.
+    """Per document: its size in words, its source's size and target, the words the mix takes and their first slot.
 
     A missing or empty text has no words and is never taken.  A NULL source is
     a source of its own.  Repeated rows count one by one; other columns of
@@ -122,10 +129,10 @@ def document_shares(docs: DataFrame) -> DataFrame:
     """
     sizes = stored(_measured(docs), "mix-sizes")
     mix, targets = mixed_blocks(sizes)
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     rows = sizes.join(taken, "row", "left")
     return rows.join(targets, rows["source"].eqNullSafe(targets["source"]), "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"
     )
 
 
@@ -135,14 +142,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed to the target weights, with the same columns.
+    """``docs`` mixed to the target weights, with the same columns, in the order of the schedule.
 
-    A document is present as often as the mix takes it, to the nearest whole
-    number, so only whole texts remain.
+    Only whole texts remain: a copy is there if the mix takes half of its
+    words or more, at the first slot that takes some.  Texts without words go.
     """
     rows = stored(_measured(docs, F.struct(*docs.columns).alias("document")), "mix-documents")
     mix, _ = mixed_blocks(rows.drop("document"))
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
-    copies = F.floor(F.col("taken") / F.col("size") + 0.5)
-    found = rows.join(taken, "row").filter(copies > 0)
-    return found.select("document", F.explode(F.sequence(F.lit(1).cast("long"), copies)).alias("copy")).select("document.*")
+    copies = mix.groupBy("row", "time").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+    found = rows.join(stored(copies, "mix-copies"), "row").filter("words * 2 >= size")
+    return found.select("document", "slot").orderBy("slot").select("document.*")
