@@ -30,8 +30,8 @@ MISSED = 0.007
 
 _CHUNK_BYTES = 4_000_000
 _SETS_AT_ONCE = 200
-#: In buckets of up to so many members, comparing all with two of them compares every pair.
-_COVERED = 3
+#: In buckets of up to so many members, comparing all with two of them, which may be one, compares every pair.
+_COVERED = 2
 _SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _RANDOM = np.random.default_rng(5)
 
