@@ -91,6 +91,25 @@ def test_languages_are_learned_and_told_apart(spark):
     assert language_id.predict_languages(docs.limit(5), None).filter("lang_pred = 'und'").count() == 5
 
 
+def test_one_language_and_families_of_one(spark, tmp_path):
+    french, finnish = "le chat noir est sur la table et il dort", "kissa nukkuu pöydällä koko yön ja herää aamulla"
+    for labels in ({"fr": french}, {"fr": french, "fi": finnish}):
+        docs = documents(spark, [(i, text, lang) for i in range(40) for lang, text in labels.items()])
+        found = language_id.predict_languages(docs, language_id.learn_languages(docs)).collect()
+        assert {r.lang_pred for r in found} == set(labels) and all(r.score > 0.5 for r in found)
+
+
+def test_texts_in_no_known_language_go(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    rng = np.random.default_rng(3)
+    noise = {-1 - i: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz   "), 300)) for i in range(30)}
+    noise |= {-50: "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", -51: None, -52: "123 456"}
+    clean = spark.read.parquet(f"{folder}/documents.parquet").filter(language_id.held_out()).filter("lang is not null")
+    kept = language_id.in_known_language(spark, documents(spark, noise).unionByName(clean.select("doc_id", "text", "lang", "source", "n_chars")), folder)
+    ids = [r.doc_id for r in kept.collect()]
+    assert min(ids) >= 0 and len(ids) >= 0.98 * clean.count()
+
+
 ODD_TEXTS = [
     "Plain words, don't they?", "", "two  spaces\tand\n\nlines ", " lead", "é ñ ß 12 345 ½", "<|endoftext|> is text",
     "it's\nfine", "x" * 3000, "a\xa0b c\x1cd", "a\x85b\u2028c \u3000d", "́ mark", prose(8, 400),
@@ -186,6 +205,19 @@ def test_sources_reach_their_targets(spark):
     assert mixing.mixed_documents(docs.withColumn("row", docs["doc_id"])).columns == [*docs.columns, "row"]
 
 
+def test_the_mix_follows_its_schedule(spark, monkeypatch):
+    docs = documents(spark, [(i, prose(i, 40), None, "abc"[i % 3]) for i in range(600)])
+    monkeypatch.setattr(mixing.mixed_blocks, "__defaults__", (64,))
+    mixed = [r.source for r in mixing.mixed_documents(docs).collect()]
+    whole = Counter(mixed)
+    for start in range(0, len(mixed) - 100, 100):
+        part = Counter(mixed[start : start + 100])
+        assert all(abs(part[s] / 100 - whole[s] / len(mixed)) < 0.08 for s in "abc")
+    slots = {r.doc_id: r.first_slot for r in mixing.document_shares(docs).collect()}
+    monkeypatch.setattr(mixing, "_GOLDEN", 0.41421356237)
+    assert slots != {r.doc_id: r.first_slot for r in mixing.document_shares(docs).collect()}
+
+
 def test_any_stretch_of_the_schedule_follows_the_targets(spark):
     targets = spark.createDataFrame([("a", 5.0), ("b", 2.0), (None, 1.0)], "source string, target double")
     rows = sorted((r.slot, r.source, r.turn) for r in mixing.schedule(spark, targets, 4000).collect())[:]
