@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.tables import read_documents
-from ridelake.llm.tokens import ID_BYTES, encoder, tokenizer_file
+from ridelake.llm.tokens import ID_BYTES, encoded, tokenizer_file
 
 SEQUENCE_TOKENS = 4096
 #: Bytes of text that are packed together, some hundred sequences; bounds what one task holds.
@@ -94,7 +94,7 @@ def pack_documents(
 
     def pack(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
-        ids = [b for part in encoder(tokenizer).encode(table.column("text").combine_chunks(), end_id) for b in part.to_pylist()]
+        ids = table.column("ids").to_pylist()
         sizes = np.array([len(b) // ID_BYTES for b in ids], np.int64)
         doc, start, tokens, sequence, offset = (np.array(c, np.int64) for c in zip(*place(sizes, length), strict=True))
         parts = [ids[d][s * ID_BYTES : (s + n) * ID_BYTES] for d, s, n in zip(doc, start, tokens, strict=True)]
@@ -105,7 +105,9 @@ def pack_documents(
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return rows.groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")).applyInArrow(pack, schema)
+    # encoded before they are dealt out, while many texts are at hand that share words
+    rows = encoded(rows, tokenizer, end_id)
+    return rows.groupBy(F.pmod(F.xxhash64("doc_id", "ids"), F.lit(groups)).alias("part")).applyInArrow(pack, schema)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
