@@ -8,6 +8,7 @@ stores.  The calendar is the only dimension looked up by value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,8 +80,10 @@ def date_key(date_col, start: str = CALENDAR_START, end: str = CALENDAR_END):
     return F.when(inside, (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int"))
 
 
-def fact_rides(silver: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END, wide: bool = False) -> DataFrame:
-    """Every silver ride with its time of day, fare per km and dimension keys."""
+def fact_rides(
+    silver: DataFrame, start: str = CALENDAR_START, end: str = CALENDAR_END, wide: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every silver ride with its time of day, fare per km and dimension keys, then the silver columns to ``keep``."""
     s = silver if "booking_id" in silver.columns else lowercase_columns(silver)
     derived = {
         "date_key": date_key("date", start, end),
@@ -90,7 +93,7 @@ def fact_rides(silver: DataFrame, start: str = CALENDAR_START, end: str = CALEND
         "time_of_day": rules.time_of_day("time"),
         "fare_per_distance": rules.fare_per_distance("booking_status", "booking_value", "ride_distance"),
     }
-    return s.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS])
+    return s.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in FACT_COLUMNS], *keep)
 
 
 @dataclass

@@ -56,20 +56,25 @@ def read_bronze_log(spark: SparkSession, bronze_path: str) -> DataFrame:
 
 
 def load_bronze_incremental(
-    spark: SparkSession, source: Source | DataFrame, bronze_path: str, keep: Callable[[DataFrame], DataFrame] | None = None
+    spark: SparkSession,
+    source: Source | DataFrame,
+    bronze_path: str,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+    position: Sequence[str] = LOG_POSITION,
 ) -> int:
     """Append messages beyond the stored offsets; returns the batch number written.
 
     Each run writes its own ``batch=N`` folder and only folders whose write
     committed count as stored, so a run stopped half-way leaves nothing a
     reader or the next run would see, and the next run loads those messages
-    again.  ``keep`` may leave out rows that must not be stored.  Returns -1
-    when there was nothing new.
+    again.  ``keep`` may leave out rows that must not be stored.  ``position``
+    names the columns of the log to store, among them ``digest``, the SHA-256
+    of the message.  Returns -1 when there was nothing new.
     """
     stored = read_bronze_log(spark, bronze_path)
     next_offsets = {r["partition"]: r["o"] + 1 for r in stored.groupBy("partition").agg(F.max("offset").alias("o")).collect()}
     log = replay_log(spark, source, start=next_offsets or "earliest")
-    rows = bronze_rows(log, LOG_POSITION)
+    rows = bronze_rows(log.withColumn("digest", F.sha2("value", 256)), position)
     rows = keep(rows) if keep else rows
     if rows.isEmpty():
         return -1

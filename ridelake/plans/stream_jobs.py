@@ -176,6 +176,14 @@ def stream_vs_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     return metrics.drift(*[one.unionByName(other) for one, other in zip(*sides, strict=True)])
 
 
+def window_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics' update tables after merging, while the streams ran and at the end: one current row per window."""
+    run = _streamed(spark, data_dir, "compaction", lambda log, run: jobs.start_alerts(log, run, merge_every=2), parts=4)
+    for metric in metrics.METRICS:
+        jobs.merge_updates(spark, run, metric)
+    return jobs.stored_windows(spark, run)
+
+
 def driver_repositioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where drivers go between rides of the deduplicated topic, to find empty runs."""
     return reports.driver_repositioning(stream_dedup_bookings(spark, data_dir))

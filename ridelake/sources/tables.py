@@ -8,7 +8,7 @@ is told apart from one that cannot be read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,10 +67,44 @@ def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id:09d}"
 
 
+def merged_folder(path: str, last: int) -> str:
+    """The folder that stands for all micro-batches up to ``last``."""
+    return f"{path}/merged_to={last:09d}"
+
+
+def batch_number(folder: str) -> int:
+    """The micro-batch of a folder, or the last one merged into it."""
+    return int(folder.rsplit("=", 1)[1])
+
+
 def batches_before(spark: SparkSession, path: str, batch_id: int | None = None) -> list[str]:
-    """The finished micro-batches of such a table, or those before ``batch_id``."""
-    found = [d for d in list_dirs(spark, path) if committed(spark, d)]
-    return [d for d in found if batch_id is None or int(d.rsplit("=", 1)[1]) < batch_id]
+    """The folders holding such a table's finished micro-batches, or those before ``batch_id``.
+
+    These are the newest finished merge and the batches after it.
+    """
+    found = [d for d in list_dirs(spark, path) if batch_id is None or batch_number(d) < batch_id]
+    merges = [d for d in found if "/merged_to=" in d]
+    merge = next((d for d in reversed(merges) if committed(spark, d)), None)
+    since = -1 if merge is None else batch_number(merge)
+    batches = [d for d in found if d not in merges and batch_number(d) > since and committed(spark, d)]
+    return batches if merge is None else [merge, *batches]
+
+
+def merge_batches(
+    spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, batch_id: int | None = None
+) -> None:
+    """Merge a table's finished micro-batches, or those before ``batch_id``, into one folder.
+
+    Readers use the merge once it is finished, and until then the batches, so
+    they miss nothing while it is written, and one that was broken off is
+    written anew.  The merged batches stay, because a reader may still be at
+    them and a restarted query may repeat its last one; nobody reads them
+    later, so a storage rule may expire them.
+    """
+    folders = batches_before(spark, path, batch_id)
+    if len(folders) > 1:
+        rows = combine(spark.read.parquet(*folders)).hint("rebalance")
+        overwrite_table(rows, merged_folder(path, batch_number(folders[-1])))
 
 
 def work_root(spark: SparkSession) -> str:
@@ -126,6 +160,11 @@ def append_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("month", "
     df.hint("rebalance", *by).write.mode("append").partitionBy(*by).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str] = ("month", "day")) -> None:
+    """Replace the partitions that ``df`` has rows for, whole; the others stay as they are."""
+    df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 

@@ -129,17 +129,42 @@ def metric_and_alert_sink(updates_path: str, alerts_path: str, rule: str) -> Cal
     return sink
 
 
-def metric_stream(log: DataFrame, metric: str, run: StreamRun, trigger: Mapping[str, object] = AVAILABLE) -> StreamingQuery:
+def merge_updates(spark: SparkSession, run: StreamRun, metric: str, batch_id: int | None = None) -> None:
+    """Merge a metric's finished micro-batches: the newest row of each window, and every alert."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per(rows.withColumn("_batch", F.col("batch_id")), ("window_start",)).withColumnRenamed("_batch", "batch_id")
+
+    tables.merge_batches(spark, run.table(f"{metric}_updates"), newest, batch_id)
+    tables.merge_batches(spark, f"{run.table('alerts')}/rule={metric}", batch_id=batch_id)
+
+
+def stored_windows(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """metric, window_start, window_end and value as the update tables hold them: one row per window right after a merge."""
+    return reduce(DataFrame.unionByName, [
+        read_batches(spark, run.table(f"{name}_updates")).select(
+            F.lit(name).alias("metric"), "window_start", "window_end", F.col(metric.value).alias("value")
+        )
+        for name, metric in metrics.METRICS.items()
+    ])
+
+
+def metric_stream(
+    log: DataFrame, metric: str, run: StreamRun, trigger: Mapping[str, object] = AVAILABLE, merge_every: int = 50
+) -> StreamingQuery:
     """Start one windowed metric over the deduplicated topic.
 
     Each micro-batch adds its new rides to the sums of the windows they fall
     in.  Every window changed goes to the metric's update table, and those
-    above the rule's threshold to the alert table.
+    above the rule's threshold to the alert table.  Before every
+    ``merge_every``-th batch the finished ones are merged.
     """
     rule = metrics.METRICS[metric]
     updates, write = run.table(f"{metric}_updates"), metric_and_alert_sink(run.table(f"{metric}_updates"), run.table("alerts"), metric)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if batch_id % merge_every == 0:
+            merge_updates(batch.sparkSession, run, metric, batch_id)
         changed = rule.sums(store_first(batch, batch_id, run.table(f"{metric}_first")))
         earlier = tables.batches_before(batch.sparkSession, updates, batch_id)
         if earlier:
@@ -163,9 +188,11 @@ def alert_sink(path: str, rule: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def start_alerts(log: DataFrame, run: StreamRun, trigger: Mapping[str, object] = AVAILABLE) -> list[StreamingQuery]:
+def start_alerts(
+    log: DataFrame, run: StreamRun, trigger: Mapping[str, object] = AVAILABLE, merge_every: int = 50
+) -> list[StreamingQuery]:
     """Both alert rules as two queries of one job, writing to one alert table."""
-    return [metric_stream(log, metric, run, trigger=trigger) for metric in ("cancellation", "value_per_km")]
+    return [metric_stream(log, metric, run, trigger, merge_every) for metric in ("cancellation", "value_per_km")]
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

@@ -49,6 +49,18 @@ def test_restarted_alert_job_keeps_each_alert_once(spark, sf0001):
     assert_same(spark_rows(got), spark_rows(want.select(*got.columns)))
 
 
+def test_merged_update_tables_hold_each_window_once(spark, sf0001):
+    got = stream_jobs.window_table_compaction(spark, sf0001)
+    files = {f.rsplit("/", 2)[1] for f in got.inputFiles()}
+    assert files == {"merged_to=000000003"}
+    deduped = batch_dedup(spark, sf0001)
+    rates, values = metrics.cancellation_rate(deduped), metrics.value_per_km(deduped)
+    want = rates.selectExpr("'cancellation' metric", "window_start", "window_end", "cancel_percent value").unionByName(
+        values.selectExpr("'value_per_km' metric", "window_start", "window_end", "value_per_km value")
+    )
+    assert_same(spark_rows(got), spark_rows(want))
+
+
 def test_bronze_stream_equals_incremental_load(spark, sf0001):
     got = stream_jobs.bronze_stream_ingest(spark, sf0001)
     want = batch_jobs.bronze_incremental_load(spark, sf0001)

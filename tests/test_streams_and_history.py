@@ -11,7 +11,7 @@ from ridelake.operators.components import connected_components
 from ridelake.operators.decode import decode_raw, decode_typed
 from ridelake.operators.numbering import with_start
 from ridelake.operators.star import Star, dim_date
-from ridelake.sources import log
+from ridelake.sources import log, tables
 from ridelake.streaming import jobs, metrics
 from ridelake.streaming.dedup import store_first
 from tests.frames import ride_log
@@ -89,6 +89,33 @@ def test_later_batches_keep_only_new_keys(spark, tmp_path):
     assert plan.count() == 0
 
 
+def test_merging_loses_and_doubles_nothing(spark, tmp_path):
+    run = jobs.StreamRun(str(tmp_path))
+    path, alerts = run.table("cancellation_updates"), f"{run.table('alerts')}/rule=cancellation"
+
+    def batch(number, **values):
+        rows = spark.createDataFrame(list(values.items()), "window_start string, cancel_percent double")
+        jobs.metric_and_alert_sink(path, run.table("alerts"), "cancellation")(rows.withColumn("window_end", F.col("window_start")), number)
+
+    def seen(before=None):
+        rows = spark.read.parquet(*tables.batches_before(spark, path, before))
+        return {r.window_start: r.cancel_percent for r in jobs.latest_per(rows, ("window_start",)).collect()}
+
+    batch(0, a=5.0, b=None)
+    batch(1, a=7.0, c=float("inf"))
+    jobs.merge_updates(spark, run, "cancellation", 2)
+    spark.range(3).write.parquet(tables.merged_folder(path, 2))
+    (tmp_path / "tables/cancellation_updates/merged_to=000000002/_SUCCESS").unlink()  # a merge that was broken off
+    for _ in range(2):  # the last batch runs again after a restart
+        batch(2, b=1.0)
+        assert seen() == {"a": 7.0, "b": 1.0, "c": float("inf")} and seen(2) == {"a": 7.0, "b": None, "c": float("inf")}
+        jobs.merge_updates(spark, run, "cancellation")
+    assert [d.rsplit("/", 1)[1] for d in tables.batches_before(spark, path)] == ["merged_to=000000002"]
+    assert jobs.read_batches(spark, path).count() == 3
+    sent = jobs.read_batches(spark, alerts).select("window_start", "value", "batch_id").collect()
+    assert sorted(map(tuple, sent)) == [("a", 5.0, 0), ("a", 7.0, 1), ("c", float("inf"), 1)]
+
+
 def test_drift_shows_every_kind_of_difference(spark):
     nan = float("nan")
     stream = [("m", 1, 2, 3, 1.0), ("m", 2, 3, 3, 1.0), ("m", 3, 4, 1, None), ("m", 4, 5, 1, nan), ("m", 5, 6, 1, nan), ("m", 7, 8, 2, 1.0)]
