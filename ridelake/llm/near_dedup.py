@@ -30,8 +30,8 @@ MISSED = 0.007
 
 _CHUNK_BYTES = 4_000_000
 _SETS_AT_ONCE = 200
-#: In buckets of up to so many members, comparing all with two of them, which may be one, compares every pair.
-_COVERED = 2
+#: In buckets of up to so many members, comparing all with two of them compares every pair.
+_COVERED = 3
 _SPACES = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _RANDOM = np.random.default_rng(5)
 
@@ -184,16 +184,17 @@ def _candidates(shared: DataFrame, percent: int) -> DataFrame:
 
     Within a bucket everyone is compared with two of its members: the one
     that shares most buckets overall, which is the text the others derive
-    from, and one that differs from table to table.  That joins most copies
+    from, and another that differs from table to table.  That joins most copies
     with pairs in proportion to the rows; ``_open_pairs`` finds the others.
     """
     central = stored(shared.groupBy("node").agg(F.sum("size").alias("meetings")), "near-central")
     scored = shared.join(central, "node")
+    member, shuffled = F.struct("node", "n_shingles"), F.xxhash64("node", "key")
     pivots = scored.groupBy("key").agg(
-        F.max_by(F.struct("node", "n_shingles"), F.struct("meetings", "node")).alias("p"),
-        F.min_by(F.struct("node", "n_shingles"), F.xxhash64("node", "key")).alias("q"),
+        F.max_by(member, F.struct("meetings", "node")).alias("p"), F.min_by(member, shuffled).alias("q"), F.max_by(member, shuffled).alias("r")
     )
-    pivots = stored(pivots.select("key", F.explode(F.array_distinct(F.array("p", "q"))).alias("pivot")), "near-pivots")
+    other = F.when(F.col("q.node") != F.col("p.node"), F.col("q")).otherwise(F.col("r"))
+    pivots = stored(pivots.select("key", F.explode(F.array("p", other)).alias("pivot")), "near-pivots")
     few, many = F.least("n_shingles", "pivot.n_shingles"), F.greatest("n_shingles", "pivot.n_shingles")
     return (
         shared.join(pivots, "key")

@@ -211,3 +211,10 @@ def test_lines_of_rows_without_id_are_removed_from_their_own_text(spark):
     docs = documents(spark, [(None, f"{one}\n{one}\n{two}"), (None, f"{three}\n{line}\n{line}"), (5, line * 2), (5, line * 2)])
     found = sorted(r.text for r in line_dedup.without_repeated_lines(docs).collect())
     assert found == sorted([f"{one}\n{two}", f"{three}\n{line}", line * 2, line * 2])
+
+
+def test_every_pair_of_a_bucket_of_three_is_compared(spark):
+    rows = [(3 * key + i, 10, key, 3) for key in range(300) for i in range(3)]
+    shared = spark.createDataFrame(rows, "node long, n_shingles long, key long, size long")
+    found = {(r.a, r.b) for r in near_dedup._candidates(shared, 85).collect()}
+    assert found == {(3 * key + i, 3 * key + j) for key in range(300) for i, j in ((0, 1), (0, 2), (1, 2))}
