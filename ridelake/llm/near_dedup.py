@@ -182,19 +182,21 @@ def _members(nodes: DataFrame) -> DataFrame:
 def _candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Pairs a < b of nodes that meet in a table, with the number of meetings.
 
-    Within a bucket everyone is compared with two of its members: the one
-    that shares most buckets overall, which is the text the others derive
-    from, and another that differs from table to table.  That joins most copies
-    with pairs in proportion to the rows; ``_open_pairs`` finds the others.
+    Within a bucket everyone is compared with the member that shares most
+    buckets overall, which is the text the others derive from.  That joins most
+    copies with few pairs.  In buckets of three a second member is taken, so
+    that all three meet; ``_open_pairs`` finds what larger buckets leave.
     """
     central = stored(shared.groupBy("node").agg(F.sum("size").alias("meetings")), "near-central")
     scored = shared.join(central, "node")
     member, shuffled = F.struct("node", "n_shingles"), F.xxhash64("node", "key")
     pivots = scored.groupBy("key").agg(
-        F.max_by(member, F.struct("meetings", "node")).alias("p"), F.min_by(member, shuffled).alias("q"), F.max_by(member, shuffled).alias("r")
+        F.max_by(member, F.struct("meetings", "node")).alias("p"), F.min_by(member, shuffled).alias("q"), F.max_by(member, shuffled).alias("r"),
+        F.first("size").alias("size"),
     )
     other = F.when(F.col("q.node") != F.col("p.node"), F.col("q")).otherwise(F.col("r"))
-    pivots = stored(pivots.select("key", F.explode(F.array("p", other)).alias("pivot")), "near-pivots")
+    chosen = F.when(F.col("size") <= _COVERED, F.array("p", other)).otherwise(F.array("p"))
+    pivots = stored(pivots.select("key", F.explode(chosen).alias("pivot")), "near-pivots")
     few, many = F.least("n_shingles", "pivot.n_shingles"), F.greatest("n_shingles", "pivot.n_shingles")
     return (
         shared.join(pivots, "key")
