@@ -5,8 +5,10 @@ are not compared with each other.  Each is reduced to anchors: short strings
 picked by their content so that every 100-byte string holds one, the same one
 wherever it occurs.  An anchor seen again in the same surroundings settles
 everything around it.  Where an anchor recurs in other surroundings, these go
-to the shard of the anchor, whose suffix array finds the strings they share.
-Equal strings share an anchor, so they always meet in one shard.
+to a shard, whose suffix array finds the strings they share.  Equal strings
+share an anchor, and most anchors lie in one shard.  The surroundings of a very
+frequent one are divided over several; these are merged by a binary search for
+each shard's strings among those of the others.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ REPEAT = 100
 ANCHOR = 32
 #: Bytes on either side of an anchor that a repeated string around it can reach.
 REACH = REPEAT - ANCHOR
-#: Surroundings sorted together; one anchor's surroundings are never divided.
+#: Surroundings sorted together, about; an anchor with more is divided over shards.
 SHARD_ROWS = 10_000
+#: Strings of divided anchors that are merged together, about.
+MERGED_ROWS = 1_000_000
 
 _CHUNK_BYTES = 1_000_000
 _RANDOM = np.random.default_rng(7)
@@ -59,6 +63,12 @@ def _sliding(x: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(x[:-rest], x[rest:]) if rest else x
 
 
+def _running_values(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums whose differences, times the second array at the start, give the value of any string of ``data``."""
+    power, inverse = _powers(1 << int(max(len(data), _CHUNK_BYTES) * 1.1).bit_length())
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[: len(data)]))), inverse
+
+
 def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text index, position, value and value of the surroundings of every anchor.
 
@@ -70,8 +80,7 @@ def find_anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     total = len(data)
     if total < REPEAT:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
-    power, inverse = _powers(1 << int(max(total, _CHUNK_BYTES) * 1.1).bit_length())
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[data] * power[:total])))
+    sums, inverse = _running_values(data)
     value = _mixed((sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[: total - ANCHOR + 1])
     lowest = _sliding(value, REACH + 1, np.minimum)
     edge = np.zeros(REACH, np.uint64)
@@ -177,8 +186,17 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     return np.minimum(shared, most)
 
 
+def _spans(ids: pa.Array, row: np.ndarray, low: np.ndarray, high: np.ndarray, string: np.ndarray | None = None) -> pa.Table:
+    strings = pa.nulls(len(row), pa.int64()) if string is None else pa.array(string.view(np.int64))
+    return pa.table({"doc_id": ids.take(pa.array(row)), "low": pa.array(low), "high": pa.array(high), "string": strings})
+
+
 def _repeats_in_shard(table: pa.Table) -> pa.Table:
-    """doc_id, low and high of every string in a shard that also starts earlier."""
+    """doc_id, low and high of every string in a shard that also starts earlier there.
+
+    The first place of each string around a divided anchor follows, with the
+    string's value, as other shards may hold an earlier one.
+    """
     table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     parts = [b.as_py() for b in table.column("data")]
     sizes = np.array([len(b) for b in parts], np.int64)
@@ -194,22 +212,44 @@ def _repeats_in_shard(table: pa.Table) -> pa.Table:
     document = ids.dictionary_encode().indices.to_numpy(zero_copy_only=False)  # in ascending order, as the rows are
     start = table.column("start").to_numpy()[row] + order - begins[row]
     first = np.lexsort((start, document[row], group))
-    row, start, group = row[first], start[first], group[first]
-    lead = np.maximum.accumulate(np.where(np.concatenate(([True], group[1:] != group[:-1])), np.arange(len(group)), 0))
+    row, start, group, order = row[first], start[first], group[first], order[first]
+    new = np.concatenate(([True], group[1:] != group[:-1]))[: len(group)]
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))
     later = (document[row] != document[row[lead]]) | (start != start[lead])
+    divided = table.column("divided").to_numpy()
+    open_leads = np.unique(lead[divided[row]])
+    found = []
+    if len(open_leads):
+        sums, inverse = _running_values(data)
+        at = order[open_leads]
+        value = _mixed((sums[at + REPEAT] - sums[at]) * inverse[at])
+        found.append(_spans(ids, row[open_leads], start[open_leads], start[open_leads] + REPEAT, value))
     row, start = row[later], start[later]
     by_place = np.lexsort((start, document[row]))
     row, start = row[by_place], start[by_place]
-    if not len(row):
-        return pa.table({"doc_id": ids.slice(0, 0), "low": pa.array([], pa.int64()), "high": pa.array([], pa.int64())})
     joins = (document[row][1:] == document[row][:-1]) & (start[1:] <= start[:-1] + REPEAT)
-    low = np.flatnonzero(np.concatenate(([True], ~joins)))
-    high = np.append(low[1:], len(row)) - 1
-    return pa.table({"doc_id": ids.take(pa.array(row[low])), "low": pa.array(start[low]), "high": pa.array(start[high] + REPEAT)})
+    low = np.flatnonzero(np.concatenate(([True], ~joins))[: len(row)])
+    high = np.append(low[1:], len(row))[: len(low)] - 1
+    return pa.concat_tables([_spans(ids, row[low], start[low], start[high] + REPEAT), *found])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """doc_id, low and high of spans that cover exactly the bytes of repeated strings; spans may overlap."""
+def _repeats_between_shards(table: pa.Table) -> pa.Table:
+    """doc_id, low and high of the strings that start earlier in another shard."""
+    table = table.sort_by([("doc_id", "ascending"), ("low", "ascending")])
+    string, low = table.column("string").to_numpy(), table.column("low").to_numpy()
+    document = table.column("doc_id").combine_chunks().dictionary_encode().indices.to_numpy(zero_copy_only=False)
+    strings, first = np.unique(string, return_index=True)
+    earliest = first[np.searchsorted(strings, string)]
+    # two shards may name the same place, by different anchors
+    later = (document != document[earliest]) | (low != low[earliest])
+    return table.select(["doc_id", "low", "high"]).filter(pa.array(later))
+
+
+def repeated_spans(docs: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
+    """doc_id, low and high of spans that cover exactly the bytes of repeated strings; spans may overlap.
+
+    Suffix arrays are built over about ``shard_rows`` surroundings each.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).filter("doc_id is not null")
     anchors = texts.mapInArrow(_anchor_batches, f"doc_id {kind}, at long, anchor long, around long")
@@ -225,15 +265,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     wanted = seen.filter("not again").groupBy("doc_id").agg(F.collect_set(F.struct("at", "anchor")).alias("wanted"))
     parts = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
     parts = stored(parts.mapInArrow(_cut_surroundings, f"doc_id {kind}, anchor long, start long, data binary"), "repeat-parts")
-    shards = parts.count() // SHARD_ROWS + 1
-    by_array = parts.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(
-        _repeats_in_shard, f"doc_id {kind}, low long, high long"
+    shards = parts.count() // shard_rows + 1
+    # at most one anchor in ``shard_rows`` rows is this frequent
+    frequent = parts.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("slices")).filter("slices > 1")
+    dealt = parts.join(stored(frequent, "repeat-frequent"), "anchor", "left")
+    part = F.when(F.col("slices").isNotNull(), F.pmod(F.xxhash64("doc_id", "start"), "slices")).otherwise(0)
+    dealt = dealt.select(
+        "doc_id", "start", "data", F.col("slices").isNotNull().alias("divided"), F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard")
+    )
+    by_array = dealt.groupBy("shard").applyInArrow(_repeats_in_shard, f"doc_id {kind}, low long, high long, string long")
+    by_array = stored(by_array, "repeat-arrays")
+    strings = by_array.filter("string is not null")
+    ranges = strings.count() // MERGED_ROWS + 1
+    merged = strings.groupBy(F.pmod("string", F.lit(ranges)).alias("range")).applyInArrow(
+        _repeats_between_shards, f"doc_id {kind}, low long, high long"
     )
     # the end is cut to the text where it is removed
     settled = seen.filter("again").select(
         "doc_id", F.greatest(F.col("at") - REACH, F.lit(0)).cast("long").alias("low"), (F.col("at") + REPEAT).cast("long").alias("high")
     )
-    return settled.unionByName(by_array)
+    return settled.unionByName(by_array.filter("string is null").drop("string")).unionByName(merged)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +307,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Per row of ``docs``: doc_id, n_bytes, n_removed, n_spans and ``kept``, the bytes that remain.
 
     Strings are judged on the texts as given, over all documents, and the
@@ -265,7 +316,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     and stays whole.  Rows that share a doc_id count as one document.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    spans = repeated_spans(docs, shard_rows).groupBy("doc_id").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(spans, "doc_id", "left")
     return rows.mapInArrow(_remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 

@@ -122,6 +122,20 @@ def test_repeated_passages_match_all_strings(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == _passages_expected(texts)
 
 
+def test_passages_in_thousands_of_surroundings_are_divided_and_merged(spark):
+    # one passage of 60 bytes between text of its own; some longer stretches around it come again far away
+    passage, rng = prose(1, 40)[:60], random.Random(2)
+    sides = [(prose(3000 + i, 14)[:70], prose(6000 + i, 14)[:70]) for i in range(1500)]
+    texts = {i: before + passage + after for i, (before, after) in enumerate(sides)}
+    for i in range(1500, 2000):
+        (before, _), (_, after) = rng.choice(sides), rng.choice(sides)
+        texts[i] = before + passage + after
+    expected = _passages_expected(texts)
+    assert sum(n > 0 for _, n, _, _ in expected.values()) == 500
+    rows = repeat_removal.without_repeats(documents(spark, texts), shard_rows=100).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
+
+
 def test_passages_of_rows_without_id_stay(spark):
     text = prose(4, 50)
     docs = documents(spark, [(None, text), (3, text), (4, text), (4, text)])
