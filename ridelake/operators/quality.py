@@ -6,8 +6,12 @@ schema silently loses, so senders and the cleaning rules can be fixed.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelake.functions import rules
 from ridelake.functions.json_shape import json_shape
@@ -107,31 +111,16 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
     in all 22 fields (every copy beyond the first); 'superseded' rows are the
     further distinct versions of a key beyond the one silver keeps.
     """
-    null_key = bronze.filter(F.col(KEY).isNull()).select(*FIELD_NAMES, F.lit("null_key").alias("reason"), F.lit(1).alias("rows"))
-    keyed = bronze.filter(F.col(KEY).isNotNull())
-    versions = keyed.groupBy(*FIELD_NAMES).agg(F.count(F.lit(1)).alias("n"))
-    repeats = versions.filter(F.col("n") > 1).select(
-        *FIELD_NAMES, F.lit("exact_repeat").alias("reason"), (F.col("n") - 1).alias("rows")
-    )
-    cleaned = versions.select(*cleaned_columns(), F.col(KEY).alias("_raw_key"), *[F.col(c).alias(f"_raw_{c}") for c in FIELD_NAMES if c != KEY])
-    # Versions of a key that silver's pick did not choose.
-    kept = cleaned.groupBy(KEY).agg(F.min(F.struct(*[F.col(c) for c in FIELD_NAMES if c != KEY])).alias("_kept"))
-    joined = cleaned.join(kept, KEY, "inner")
-    same = F.struct(*[F.col(c) for c in FIELD_NAMES if c != KEY]) == F.col("_kept")
-    # Several raw versions can clean to the silver row; exactly one counts as kept.
-    ranked = joined.withColumn("_is_kept", same)
-    first_kept = ranked.filter("_is_kept").groupBy(KEY).agg(
-        F.min(F.struct(F.col("_raw_key"), *[F.col(f"_raw_{c}") for c in FIELD_NAMES if c != KEY])).alias("_first")
-    )
-    tagged = ranked.join(first_kept, KEY, "left")
-    raw_struct = F.struct(F.col("_raw_key"), *[F.col(f"_raw_{c}") for c in FIELD_NAMES if c != KEY])
-    superseded = tagged.filter(~(F.col("_is_kept") & (raw_struct == F.col("_first")))).select(
-        *[F.col("_raw_key").alias(KEY) if c == KEY else F.col(f"_raw_{c}").alias(c) for c in FIELD_NAMES],
-        F.lit("superseded").alias("reason"),
-        F.lit(1).alias("rows"),
-    )
-    rejects = null_key.unionByName(repeats).unionByName(superseded)
-    return rejects.select(*FIELD_NAMES, "reason", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows").cast("long"))).alias("copy")).drop("copy")
+    null_key = bronze.filter(F.col(KEY).isNull()).select(*FIELD_NAMES, F.lit("null_key").alias("reason"))
+    # One shuffle and one sort bring the rows of a booking together, least cleaned version first and copies
+    # side by side.  Silver keeps that version; if several raw ones clean to it, the first counts as kept.
+    cleaned = [c.alias(f"_clean_{name}") for name, c in zip(FIELD_NAMES, cleaned_columns(), strict=True)]
+    keyed = bronze.filter(F.col(KEY).isNotNull()).withColumn("_key", F.trim(KEY)).repartition("_key")
+    order = Window.partitionBy("_key").orderBy(*[f"_clean_{c}" for c in FIELD_NAMES if c != KEY], *FIELD_NAMES)
+    copy = reduce(and_, [F.lag(c).over(order).eqNullSafe(F.col(c)) for c in FIELD_NAMES])
+    reason = F.when(F.row_number().over(order) > 1, F.when(copy, "exact_repeat").otherwise("superseded"))
+    dropped = keyed.select("*", *cleaned).select(*FIELD_NAMES, reason.alias("reason")).filter("reason is not null")
+    return null_key.unionByName(dropped)
 
 
 def silver_reject_counts(rejects: DataFrame) -> DataFrame:
