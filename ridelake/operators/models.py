@@ -26,6 +26,15 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a run folder and read back, for jobs that read it many times."""
+    from ridelake.sources.tables import new_run_dir, overwrite_table, read_table
+
+    path = new_run_dir(df.sparkSession, name)
+    overwrite_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
+
+
 def customer_driver_components(silver: DataFrame) -> DataFrame:
     """Connected components of the customer-driver graph of completed rides.
 
@@ -202,7 +211,8 @@ def cancellation_risk_model(silver: DataFrame, test_digits: str = "01", reg: flo
         F.coalesce(F.log1p(F.col("Avg_VTAT")), F.lit(0.0)).alias("log_vtat"),
         (F.col("Booking_Status") == "Cancelled by Driver").cast("double").alias("label"),
     ).fillna("none", subset=["Vehicle_Type", "Pickup_Location", "Drop_Location"])
-    data = data.withColumn("label", F.coalesce("label", F.lit(0.0)))
+    # Every stage of the model reads these few columns again, so silver is computed once.
+    data = _stored(data.withColumn("label", F.coalesce("label", F.lit(0.0))), "model-rows")
     is_test = F.substring(F.col("Booking_ID"), -1, 1).isin(*list(test_digits))
     train = data.filter(~is_test)
     test = data.filter(is_test)

@@ -3,8 +3,8 @@
 from collections import Counter
 
 from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA
-from ridelake.operators import quality
-from ridelake.operators.clean import KEY
+from ridelake.operators import models, quality
+from ridelake.operators.clean import KEY, silver_rows
 
 
 def bronze_of(spark, rides):
@@ -30,3 +30,12 @@ def test_rejects_take_one_shuffle(spark):
         (None, "01-02-2024", None, "null_key"): 2,
     }
     assert plan_of(rejects).count("Exchange hashpartitioning") == 1
+
+
+def test_model_reads_stored_rows(spark):
+    rides = [
+        {KEY: f"B{n}", "Vehicle_Type": "Auto", "Booking_Status": "Completed" if n % 3 else "Cancelled by Driver"} for n in range(40)
+    ]
+    scored = models.cancellation_risk_model(silver_rows(bronze_of(spark, rides)), iters=2)
+    assert scored.count() == 8
+    assert scored.inputFiles() and all("model-rows" in f for f in scored.inputFiles())
