@@ -4,7 +4,7 @@ from collections import Counter
 
 from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA
 from ridelake.operators import models, quality
-from ridelake.operators.clean import KEY, silver_rows
+from ridelake.operators.clean import KEY, only_new, silver_rows
 
 
 def bronze_of(spark, rides):
@@ -32,6 +32,15 @@ def test_rejects_take_one_shuffle(spark):
     assert plan_of(rejects).count("Exchange hashpartitioning") == 1
 
 
+def test_new_bookings_are_found_without_another_shuffle_of_rows(spark):
+    stored = spark.createDataFrame([("B1",)], f"{KEY} string")
+    rows = silver_rows(bronze_of(spark, [{KEY: "B1 "}, {KEY: "B2"}, {KEY: ""}]))
+    new = only_new(rows, stored.hint("merge"), [KEY], null_keys=False)
+    assert sorted(r[KEY] for r in new.collect()) == ["", "B2"]
+    # that of the rows, and the one behind the stored keys
+    assert plan_of(new).count("Exchange hashpartitioning") == 2
+
+
 def test_model_reads_stored_rows(spark):
     rides = [
         {KEY: f"B{n}", "Vehicle_Type": "Auto", "Booking_Status": "Completed" if n % 3 else "Cancelled by Driver"} for n in range(40)
