@@ -13,7 +13,7 @@ import json
 import math
 import sys
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,10 @@ SHAPE_TYPE = StructType(
 )
 
 
+#: Texts parsed at a time.
+SLICE_ROWS = 500
+
+
 class _Obj(list):
     """Key/value pairs of one JSON object, duplicates and order kept."""
 
@@ -79,15 +83,15 @@ def shape_of(text: str | None, codecs: tuple[json.JSONDecoder, json.JSONDecoder]
     if text is None:
         return None
     lenient, strict = codecs or decoders()
-    try:
-        value = lenient.decode(text)
-    except (ValueError, RecursionError) as exc:
-        return {"kind": "invalid", "keys": None, "types": None, "strict_error": str(exc)}
     strict_error = None
     try:
-        strict.decode(text)
+        value = strict.decode(text)
     except (ValueError, RecursionError) as exc:
         strict_error = str(exc)
+        try:
+            value = lenient.decode(text)
+        except (ValueError, RecursionError) as exc:
+            return {"kind": "invalid", "keys": None, "types": None, "strict_error": str(exc)}
     kind = value_type(value)
     if kind != "object":
         return {"kind": kind, "keys": None, "types": None, "strict_error": strict_error}
@@ -100,19 +104,23 @@ def shape_of(text: str | None, codecs: tuple[json.JSONDecoder, json.JSONDecoder]
     return {"kind": kind, "keys": keys, "types": types, "strict_error": strict_error}
 
 
-@F.pandas_udf(SHAPE_TYPE)
-def _shape_udf(texts: pd.Series) -> pd.DataFrame:
+@F.arrow_udf(SHAPE_TYPE)
+def _shape_udf(texts: pa.Array) -> pa.Array:
     codecs = decoders()
-    rows = [shape_of(t, codecs) if isinstance(t, str) else None for t in texts]
-    out = pd.DataFrame(
-        {
-            "kind": [r["kind"] if r else None for r in rows],
-            "keys": [r["keys"] if r else None for r in rows],
-            "types": [r["types"] if r else None for r in rows],
-            "strict_error": [r["strict_error"] if r else None for r in rows],
-        }
-    )
-    return out
+    # only a slice at a time is held as Python objects, which take far more room than the batch
+    parts = [_shapes(texts.slice(at, SLICE_ROWS).to_pylist(), codecs) for at in range(0, len(texts), SLICE_ROWS)]
+    return pa.concat_arrays(parts) if parts else _shapes([], codecs)
+
+
+def _shapes(texts: list[str | None], codecs: tuple[json.JSONDecoder, json.JSONDecoder]) -> pa.Array:
+    rows = [shape_of(t, codecs) or {} for t in texts]
+    columns = [
+        pa.array([r.get("kind") for r in rows], pa.string()),
+        pa.array([r.get("keys") for r in rows], pa.list_(pa.string())),
+        pa.array([None if r.get("types") is None else list(r["types"].items()) for r in rows], pa.map_(pa.string(), pa.string())),
+        pa.array([r.get("strict_error") for r in rows], pa.string()),
+    ]
+    return pa.StructArray.from_arrays(columns, SHAPE_TYPE.fieldNames())
 
 
 # Ship this module's code with the UDF so executors need no installed copy.

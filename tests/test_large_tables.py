@@ -1,7 +1,12 @@
 """Jobs over large tables hold, sort and shuffle no more than they need."""
 
+import json
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
+from ridelake.functions import json_shape
 from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA
 from ridelake.operators import models, quality
 from ridelake.operators.clean import KEY, only_new, silver_rows
@@ -48,3 +53,19 @@ def test_model_reads_stored_rows(spark):
     scored = models.cancellation_risk_model(silver_rows(bronze_of(spark, rides)), iters=2)
     assert scored.count() == 8
     assert scored.inputFiles() and all("model-rows" in f for f in scored.inputFiles())
+
+
+def test_json_shapes_hold_few_messages_at_a_time():
+    text = json.dumps({name: None for name in FIELD_NAMES})
+    texts = pa.array([text, None] * 5000)
+    tracemalloc.start()
+    shapes = json_shape._shape_udf.func(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(shapes) == 10_000 and shapes[1].as_py() == dict.fromkeys(("kind", "keys", "types", "strict_error"))
+    assert peak < 8_000_000
+
+
+def test_valid_json_is_parsed_once():
+    _, strict = json_shape.decoders()
+    assert json_shape.shape_of('{"a": 1}', (None, strict)) == {"kind": "object", "keys": ["a"], "types": {"a": "integer"}, "strict_error": None}
