@@ -46,6 +46,11 @@ def test_new_bookings_are_found_without_another_shuffle_of_rows(spark):
     assert plan_of(new).count("Exchange hashpartitioning") == 2
 
 
+def test_silver_sorts_after_the_shuffle(spark):
+    plan = plan_of(silver_rows(bronze_of(spark, [{KEY: "B1"}])))
+    assert "Sort" not in plan[plan.index("Exchange hashpartitioning") :]
+
+
 def test_model_reads_stored_rows(spark):
     rides = [
         {KEY: f"B{n}", "Vehicle_Type": "Auto", "Booking_Status": "Completed" if n % 3 else "Cancelled by Driver"} for n in range(40)
