@@ -141,14 +141,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return document_shares(read_documents(spark, folder))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``document``, named by a hash and a number among the rows of that hash.
+
+    Repeated rows can be numbered in any order, as they are alike in all that the mix looks at.
+    """
+    named = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64("doc_id", "source", "text").alias("mark"))
+    same = Window.partitionBy("mark").orderBy("document.doc_id", "document.source")
+    return named.withColumn("number", F.row_number().over(same))
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` mixed to the target weights, with the same columns, in the order of the schedule.
 
     Only whole texts remain: a copy is there if the mix takes half of its
     words or more, at the first slot that takes some.  Texts without words go.
+    ``docs`` is read twice instead of keeping a copy of all texts, so it has to
+    give the same rows each time, as a stored table does.
     """
-    rows = stored(_measured(docs, F.struct(*docs.columns).alias("document")), "mix-documents")
-    mix, _ = mixed_blocks(rows.drop("document"))
+    marks = docs.select("doc_id", "source", F.xxhash64("doc_id", "source", "text").alias("mark"), _n_words().alias("size"))
+    marks = stored(marks, "mix-marks")
+    number = F.row_number().over(Window.partitionBy("mark").orderBy("doc_id", "source"))
+    sizes = stored(marks.select("doc_id", "source", "size", F.struct("mark", number.alias("number")).alias("row")), "mix-sizes")
+    mix, _ = mixed_blocks(sizes)
     copies = mix.groupBy("row", "time").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
-    found = rows.join(stored(copies, "mix-copies"), "row").filter("words * 2 >= size")
+    whole = copies.join(sizes.select("row", "size"), "row").filter("words * 2 >= size")
+    whole = stored(whole.select("row.mark", F.col("row.number").alias("_number"), "slot"), "mix-copies")
+    # as an equality it would become a join key, and all texts would be shuffled once more
+    found = _numbered(docs).join(whole, "mark").filter("number between _number and _number")
     return found.select("document", "slot").orderBy("slot").select("document.*")

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ridelake.llm import language_id, mixing, packing, quality_rules, secret_scan, token_files
+from ridelake.llm.tables import stored
 from ridelake.llm.tokens import Encoder, tokenizer_file
 from tests.llm.texts import documents, prose, words_of
 
@@ -218,6 +219,24 @@ def test_the_mix_follows_its_schedule(spark, monkeypatch):
     assert slots != {r.doc_id: r.first_slot for r in mixing.document_shares(docs).collect()}
 
 
+def test_mixing_keeps_no_copy_of_the_texts(spark, monkeypatch):
+    rows = [(i, prose(i, 30 + i % 9), None, "ab"[i % 2]) for i in range(60)]
+    docs = documents(spark, [*rows, *rows[:20], (None, "no id", None, None), (None, "no id", None, None), (7, None, None, "a")])
+    columns = set()
+    monkeypatch.setattr(mixing, "stored", lambda df, name: columns.update(df.columns) or stored(df, name))
+    mixed = Counter((r.doc_id, r.text) for r in mixing.mixed_documents(docs).collect())
+    assert not columns & {"document", "text"}
+    # all that the mix takes of a source but for the texts it cuts, also of rows that are there twice
+    times = Counter((r.doc_id, r.text) for r in docs.collect())
+    assert all(n <= 2 * times[d] for d, n in mixed.items())
+    taken = Counter()
+    for r in mixing.document_shares(docs).collect():
+        taken[r.doc_id] += r.taken
+    for (doc, text), n in mixed.items():
+        assert abs(n * len(words_of(text)) - taken[doc]) <= len(words_of(text))
+    assert sum(n * len(words_of(text)) for (_, text), n in mixed.items()) == pytest.approx(sum(taken.values()), abs=120)
+
+
 def test_any_stretch_of_the_schedule_follows_the_targets(spark):
     targets = spark.createDataFrame([("a", 5.0), ("b", 2.0), (None, 1.0)], "source string, target double")
     rows = sorted((r.slot, r.source, r.turn) for r in mixing.schedule(spark, targets, 4000).collect())[:]
