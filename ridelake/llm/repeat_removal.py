@@ -6,9 +6,11 @@ picked by their content so that every 100-byte string holds one, the same one
 wherever it occurs.  An anchor seen again in the same surroundings settles
 everything around it.  Where an anchor recurs in other surroundings, these go
 to a shard, whose suffix array finds the strings they share.  Equal strings
-share an anchor, and most anchors lie in one shard.  The surroundings of a very
-frequent one are divided over several; these are merged by a binary search for
-each shard's strings among those of the others.
+share an anchor, and most anchors lie in one shard.  Around a very frequent one,
+longer strings take its place, so that only surroundings that share most of a
+repeated string meet.  Where even such a string is very frequent, its
+surroundings are divided over several shards; these are merged by a binary
+search for each shard's strings among those of the others.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ REPEAT = 100
 ANCHOR = 32
 #: Bytes on either side of an anchor that a repeated string around it can reach.
 REACH = REPEAT - ANCHOR
-#: Surroundings sorted together, about; an anchor with more is divided over shards.
+#: Repeated strings around a very frequent anchor are told apart by where they start, in steps of so many bytes.
+STEP = 17
+#: Surroundings sorted together, about; an anchor with more gives way to longer ones, and these are divided over shards.
 SHARD_ROWS = 10_000
 #: Strings of divided anchors that are merged together, about.
 MERGED_ROWS = 1_000_000
@@ -124,10 +128,10 @@ def _cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             data = text.as_py().encode()
             for w in wanted.as_py():
                 start = max(0, w["at"] - REACH)
-                rows.append((doc.as_py(), w["anchor"], start, data[start : w["at"] + REPEAT]))
-        columns = zip(*rows, strict=True) if rows else [[]] * 4
-        kinds = (batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "anchor", "start", "data"])
+                rows.append((doc.as_py(), w["anchor"], w["at"], start, data[start : w["at"] + REPEAT]))
+        columns = zip(*rows, strict=True) if rows else [[]] * 5
+        kinds = (batch.schema.field(0).type, pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc_id", "anchor", "at", "start", "data"])
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -148,24 +152,25 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     n = len(data)
     key = _eights(data)
     order = np.argsort(key, kind="stable")
-    new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
+    key = key[order]
+    new = np.concatenate(([True], key[1:] != key[:-1]))
+    # a group's rank is the place of its first member, so ranks of finished suffixes never change
+    group = np.maximum.accumulate(np.where(new, np.arange(n), 0))
     rank = np.empty(n + 1, np.int64)
-    rank[n] = -1
-    length = 8
+    rank[n], rank[order] = -1, group
+    where, length = np.arange(n), 8
     while True:
-        # a group's rank is the place of its first member, so ranks of finished suffixes never change
-        place = np.maximum.accumulate(np.where(new, np.arange(n), 0))
-        rank[order] = place
-        tied = ~(new & np.concatenate((new[1:], [True])))
-        if length >= depth or not tied.any():
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        where, group = where[tied], group[tied]
+        if length >= depth or not len(where):
             return order
-        where = np.flatnonzero(tied)
         members = order[where]
         further = rank[np.minimum(members + length, n)]
-        again = np.argsort(place[where] * (n + 1) + further + 1, kind="stable")
-        order[where] = members[again]
-        group, further = place[where], further[again]
-        new[where] = np.concatenate(([True], (group[1:] != group[:-1]) | (further[1:] != further[:-1])))
+        again = np.argsort(group * (n + 1) + further + 1, kind="stable")
+        members, further = members[again], further[again]
+        new = np.concatenate(([True], (group[1:] != group[:-1]) | (further[1:] != further[:-1])))
+        group = np.maximum.accumulate(np.where(new, where, 0))
+        order[where], rank[members] = members, group
         length *= 2
 
 
@@ -179,9 +184,11 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
         inside = np.maximum(a, b) < len(data)
         live, a, b = live[inside], a[inside], b[inside]
         differ = key[a] ^ key[b]
-        for j in range(8):
-            shared[live] += differ >> np.uint64(56 - 8 * j) == 0
-        live = live[differ == 0]
+        equal = differ == 0
+        ends, differ = live[~equal], differ[~equal]
+        shared[ends] = step + sum((differ >> np.uint64(56 - 8 * j) == 0).astype(np.int8) for j in range(7))
+        live = live[equal]
+        shared[live] = step + 8
     shared[1:] = np.minimum(shared[1:], len(data) - np.maximum(order[1:], order[:-1]))
     return np.minimum(shared, most)
 
@@ -204,10 +211,13 @@ def _repeats_in_shard(table: pa.Table) -> pa.Table:
     begins = np.cumsum(sizes) - sizes
     order = suffix_array(data, REPEAT)
     row = np.searchsorted(begins, order, side="right") - 1
-    order = order[order + REPEAT <= (begins + sizes)[row]]  # strings inside one text
+    inside = order + REPEAT <= (begins + sizes)[row]  # strings inside one text
+    order, row = order[inside], row[inside]
     same = common_prefixes(data, order, REPEAT) >= REPEAT
-    row = np.searchsorted(begins, order, side="right") - 1
-    group = np.cumsum(~same)
+    divided = table.column("divided").to_numpy()
+    # a string that is there once matters only to other shards
+    wanted = same | np.append(same[1:], False)[: len(same)] | divided[row]
+    order, row, group = order[wanted], row[wanted], np.cumsum(~same)[wanted]
     ids = table.column("doc_id").combine_chunks()
     document = ids.dictionary_encode().indices.to_numpy(zero_copy_only=False)  # in ascending order, as the rows are
     start = table.column("start").to_numpy()[row] + order - begins[row]
@@ -216,7 +226,6 @@ def _repeats_in_shard(table: pa.Table) -> pa.Table:
     new = np.concatenate(([True], group[1:] != group[:-1]))[: len(group)]
     lead = np.maximum.accumulate(np.where(new, np.arange(len(group)), 0))
     later = (document[row] != document[row[lead]]) | (start != start[lead])
-    divided = table.column("divided").to_numpy()
     open_leads = np.unique(lead[divided[row]])
     found = []
     if len(open_leads):
@@ -245,6 +254,41 @@ def _repeats_between_shards(table: pa.Table) -> pa.Table:
     return table.select(["doc_id", "low", "high"]).filter(pa.array(later))
 
 
+def _around_longer_anchors(parts: DataFrame) -> DataFrame:
+    """The surroundings cut into pieces around longer anchors, which equal strings share as well.
+
+    A repeated string starts up to ``REACH`` bytes before its anchor.  Those
+    that start within the same ``STEP`` bytes share all but that many, which
+    are their longer anchor.
+    """
+    pieces = []
+    for before in range(0, REACH, STEP):
+        low = (F.col("at") - F.col("start")).cast("int") - before
+        core = F.substring("data", low + 1, F.lit(REPEAT - STEP))
+        first = F.greatest(low - STEP, F.lit(0))
+        data = F.substring("data", first + 1, low + REPEAT - first)
+        piece = F.struct(F.xxhash64(F.lit(before), core).alias("anchor"), (F.col("start") + first).alias("start"), data.alias("data"))
+        pieces.append(F.when((low >= 0) & (F.length(data) >= REPEAT), piece))
+    return parts.select("doc_id", F.explode(F.array_compact(F.array(*pieces))).alias("piece")).select("doc_id", "piece.*")
+
+
+def dealt_to_shards(parts: DataFrame, shard_rows: int) -> DataFrame:
+    """doc_id, start, data, shard and ``divided``: whether other shards hold surroundings of the same anchor."""
+    shards = parts.count() // shard_rows + 1
+    # at most one anchor in ``shard_rows`` rows is this frequent
+    frequent = stored(parts.groupBy("anchor").count().filter(F.col("count") > shard_rows).select("anchor"), "repeat-frequent")
+    pieces = _around_longer_anchors(parts.join(frequent, "anchor", "left_semi"))
+    # a longer anchor seen once has no repeated string around it
+    again = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    again = again.select("anchor", F.ceil(F.col("n") / shard_rows).alias("slices"))
+    usual = parts.join(frequent, "anchor", "left_anti").select("anchor", "doc_id", "start", "data", F.lit(1).cast("long").alias("slices"))
+    dealt = usual.unionByName(pieces.join(again, "anchor"))
+    part = F.pmod(F.xxhash64("doc_id", "start"), "slices")
+    return dealt.select(
+        "doc_id", "start", "data", (F.col("slices") > 1).alias("divided"), F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard")
+    )
+
+
 def repeated_spans(docs: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """doc_id, low and high of spans that cover exactly the bytes of repeated strings; spans may overlap.
 
@@ -264,16 +308,8 @@ def repeated_spans(docs: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
 
     wanted = seen.filter("not again").groupBy("doc_id").agg(F.collect_set(F.struct("at", "anchor")).alias("wanted"))
     parts = texts.join(wanted, "doc_id").select("doc_id", "text", "wanted")
-    parts = stored(parts.mapInArrow(_cut_surroundings, f"doc_id {kind}, anchor long, start long, data binary"), "repeat-parts")
-    shards = parts.count() // shard_rows + 1
-    # at most one anchor in ``shard_rows`` rows is this frequent
-    frequent = parts.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / shard_rows).alias("slices")).filter("slices > 1")
-    dealt = parts.join(stored(frequent, "repeat-frequent"), "anchor", "left")
-    part = F.when(F.col("slices").isNotNull(), F.pmod(F.xxhash64("doc_id", "start"), "slices")).otherwise(0)
-    dealt = dealt.select(
-        "doc_id", "start", "data", F.col("slices").isNotNull().alias("divided"), F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard")
-    )
-    by_array = dealt.groupBy("shard").applyInArrow(_repeats_in_shard, f"doc_id {kind}, low long, high long, string long")
+    parts = stored(parts.mapInArrow(_cut_surroundings, f"doc_id {kind}, anchor long, at long, start long, data binary"), "repeat-parts")
+    by_array = dealt_to_shards(parts, shard_rows).groupBy("shard").applyInArrow(_repeats_in_shard, f"doc_id {kind}, low long, high long, string long")
     by_array = stored(by_array, "repeat-arrays")
     strings = by_array.filter("string is not null")
     ranges = strings.count() // MERGED_ROWS + 1

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from ridelake.llm import exact_dedup, line_dedup, near_dedup, repeat_removal
+from ridelake.llm.tables import stored
 from tests.llm.texts import documents, lowered, prose, words_of
 
 
@@ -136,6 +137,19 @@ def test_passages_in_thousands_of_surroundings_are_divided_and_merged(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
+@pytest.mark.parametrize(("length", "merged"), [(50, False), (95, True)])
+def test_only_surroundings_that_share_most_of_a_string_are_merged(spark, monkeypatch, length, merged):
+    kept, passage, rng = {}, prose(1, 40)[:length], random.Random(5)
+    monkeypatch.setattr(repeat_removal, "stored", lambda df, name: kept.setdefault(name, stored(df, name)))
+    sides = [tuple("".join(rng.choices("abcdefgh ", k=70)) for _ in range(2)) for _ in range(600)]
+    texts = {i: before + passage + after for i, (before, after) in enumerate(sides)}
+    texts |= {600 + i: sides[i][0] + passage + sides[i + 1][1] for i in range(100)}
+    rows = repeat_removal.without_repeats(documents(spark, texts), shard_rows=100).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == _passages_expected(texts)
+    assert kept["repeat-frequent"].count() > 0
+    assert (kept["repeat-arrays"].filter("string is not null").count() > 0) == merged
+
+
 def test_passages_of_rows_without_id_stay(spark):
     text = prose(4, 50)
     docs = documents(spark, [(None, text), (3, text), (4, text), (4, text)])
