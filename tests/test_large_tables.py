@@ -5,6 +5,7 @@ import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from ridelake.functions import json_shape
 from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA
@@ -46,6 +47,15 @@ def test_new_bookings_are_found_without_another_shuffle_of_rows(spark):
     assert plan_of(new).count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("null_keys", [True, False])
+def test_stored_keys_are_not_sent_to_every_task(spark, tmp_path, null_keys):
+    spark.createDataFrame([("B1",)], f"{KEY} string").write.parquet(f"{tmp_path}/stored")
+    rows = silver_rows(bronze_of(spark, [{KEY: "B1"}, {KEY: "B2"}]))
+    new = only_new(rows, spark.read.parquet(f"{tmp_path}/stored"), [KEY], null_keys)
+    assert [r[KEY] for r in new.collect()] == ["B2"]
+    assert "Broadcast" not in plan_of(new)
+
+
 def test_silver_sorts_after_the_shuffle(spark):
     plan = plan_of(silver_rows(bronze_of(spark, [{KEY: "B1"}])))
     assert "Sort" not in plan[plan.index("Exchange hashpartitioning") :]
