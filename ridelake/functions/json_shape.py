@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import math
 import sys
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -28,6 +29,8 @@ SHAPE_TYPE = StructType(
     ]
 )
 
+#: The part of a shape that tells whether a text is valid.
+SYNTAX_TYPE = StructType([SHAPE_TYPE["kind"], SHAPE_TYPE["strict_error"]])
 
 #: Texts parsed at a time.
 SLICE_ROWS = 500
@@ -104,12 +107,21 @@ def shape_of(text: str | None, codecs: tuple[json.JSONDecoder, json.JSONDecoder]
     return {"kind": kind, "keys": keys, "types": types, "strict_error": strict_error}
 
 
-@F.arrow_udf(SHAPE_TYPE)
-def _shape_udf(texts: pa.Array) -> pa.Array:
+def _by_slice(texts: pa.Array, describe: Callable[[list[str | None], tuple], pa.Array]) -> pa.Array:
     codecs = decoders()
     # only a slice at a time is held as Python objects, which take far more room than the batch
-    parts = [_shapes(texts.slice(at, SLICE_ROWS).to_pylist(), codecs) for at in range(0, len(texts), SLICE_ROWS)]
-    return pa.concat_arrays(parts) if parts else _shapes([], codecs)
+    parts = [describe(texts.slice(at, SLICE_ROWS).to_pylist(), codecs) for at in range(0, len(texts), SLICE_ROWS)]
+    return pa.concat_arrays(parts) if parts else describe([], codecs)
+
+
+@F.arrow_udf(SHAPE_TYPE)
+def _shape_udf(texts: pa.Array) -> pa.Array:
+    return _by_slice(texts, _shapes)
+
+
+@F.arrow_udf(SYNTAX_TYPE)
+def _syntax_udf(texts: pa.Array) -> pa.Array:
+    return _by_slice(texts, _syntax)
 
 
 def _shapes(texts: list[str | None], codecs: tuple[json.JSONDecoder, json.JSONDecoder]) -> pa.Array:
@@ -123,6 +135,12 @@ def _shapes(texts: list[str | None], codecs: tuple[json.JSONDecoder, json.JSONDe
     return pa.StructArray.from_arrays(columns, SHAPE_TYPE.fieldNames())
 
 
+def _syntax(texts: list[str | None], codecs: tuple[json.JSONDecoder, json.JSONDecoder]) -> pa.Array:
+    rows = [shape_of(t, codecs) or {} for t in texts]
+    names = SYNTAX_TYPE.fieldNames()
+    return pa.StructArray.from_arrays([pa.array([r.get(n) for r in rows], pa.string()) for n in names], names)
+
+
 # Ship this module's code with the UDF so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -130,3 +148,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def json_shape(text: str | Column) -> Column:
     """STRUCT<kind, keys, types, strict_error> describing a JSON text column."""
     return _shape_udf(F.col(text) if isinstance(text, str) else text)
+
+
+def json_syntax(text: str | Column) -> Column:
+    """STRUCT<kind, strict_error> of ``json_shape``, for checks that need no keys."""
+    return _syntax_udf(F.col(text) if isinstance(text, str) else text)

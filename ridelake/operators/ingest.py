@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.json_shape import json_shape
+from ridelake.functions.json_shape import json_syntax
 
 EMPTY_BODY = "{}"
 
@@ -21,13 +21,13 @@ EMPTY_BODY = "{}"
 def check_bodies(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """Requests with ``message`` (the text to publish), ``accepted``, ``error`` and ``kind``."""
     text = F.coalesce(F.col(body_col), F.lit(EMPTY_BODY))
-    shaped = requests.withColumn("message", text).withColumn("_shape", json_shape(F.col("message")))
-    error = F.col("_shape.strict_error")
+    shaped = requests.withColumn("message", text).withColumn("_syntax", json_syntax("message"))
+    error = F.col("_syntax.strict_error")
     blank = F.col("message").rlike(r"^[ \t\n\r]*$")
     kind = (
         F.when(error.isNull(), F.lit(None).cast("string"))
         .when(blank, "empty")
-        .when(F.col("_shape.kind") != "invalid", "nan")
+        .when(F.col("_syntax.kind") != "invalid", "nan")
         .otherwise("syntax")
     )
     return shaped.select(

@@ -22,9 +22,10 @@ from ridelake.functions.schema import BRONZE_LOG_SCHEMA, FACT_COLUMNS, SILVER_SC
 from ridelake.operators.clean import KEY, add_date_parts, cleaned_columns, dedup_by_key, only_new, require_keys
 from ridelake.operators.star import build_star, dim_date, fact_rides
 from ridelake.plans import layers
-from ridelake.plans.lake import DIMENSIONS, Lake, finished, read_folders, without_erased
+from ridelake.plans.lake import DIMENSIONS, Lake, finished, without_erased
 from ridelake.sources import tables
 from ridelake.sources.log import Source
+from ridelake.sources.tables import read_folders
 
 POSITION = ("timestamp", "partition", "offset")
 DAY = ("month", "day")

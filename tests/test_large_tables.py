@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 
 from ridelake.functions import json_shape
-from ridelake.functions.schema import FIELD_NAMES, RAW_SCHEMA
+from ridelake.functions.schema import BRONZE_LOG_SCHEMA, FIELD_NAMES, RAW_SCHEMA
 from ridelake.operators import models, quality
 from ridelake.operators.clean import KEY, only_new, silver_rows
+from ridelake.plans import layers
 
 
 def bronze_of(spark, rides):
@@ -81,6 +82,18 @@ def test_json_shapes_hold_few_messages_at_a_time():
     assert peak < 8_000_000
 
 
+def test_a_first_load_starts_no_python_for_the_empty_table(spark, tmp_path):
+    stored = layers.read_bronze_log(spark, f"{tmp_path}/none")
+    assert stored.schema == BRONZE_LOG_SCHEMA and stored.count() == 0
+    assert "ExistingRDD" not in plan_of(stored)
+
+
+def test_request_checks_return_no_keys_from_python():
+    texts = pa.array(['{"a": 1}', "[NaN]", "{", "1 2", None])
+    shapes, syntax = json_shape._shape_udf.func(texts).to_pylist(), json_shape._syntax_udf.func(texts).to_pylist()
+    assert syntax == [{"kind": s["kind"], "strict_error": s["strict_error"]} for s in shapes]
+
+
 def test_valid_json_is_parsed_once():
     _, strict = json_shape.decoders()
     assert json_shape.shape_of('{"a": 1}', (None, strict)) == {"kind": "object", "keys": ["a"], "types": {"a": "integer"}, "strict_error": None}
